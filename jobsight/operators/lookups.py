@@ -1,0 +1,20 @@
+"""Size-checked broadcasting of lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup beyond this many rows is joined by shuffle instead of broadcast.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast for a stored lookup table when it is proven small.
+
+    The check reads at most ``max_rows + 1`` rows of the lookup (a stored table,
+    not a derived one), so it is cheap; a larger lookup is left to the planner.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
