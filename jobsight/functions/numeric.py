@@ -18,7 +18,7 @@ def nan_to_null(c: Column) -> Column:
 def to_double(c: Column, data_type: T.DataType) -> Column:
     """A numeric column as double, NaN and non-numbers as null."""
     if isinstance(data_type, T.StringType):
-        return F.when(c.rlike(PLAIN_NUMBER), F.try_cast(F.trim(c), "double"))
+        return F.when(c.rlike(PLAIN_NUMBER), F.trim(c).try_cast("double"))
     return nan_to_null(c.cast("double"))
 
 

@@ -58,7 +58,7 @@ conv2 AS (
 ),
 bad AS (SELECT DISTINCT rid FROM conv2 WHERE category_id IS NULL),
 links AS (
-  SELECT c.metadata_jobPostId,
+  SELECT c.rid, c.metadata_jobPostId,
          CAST(row_number() OVER (PARTITION BY c.rid ORDER BY c.i) - 1 AS INTEGER) AS category_pos,
          c.category_id, c.category_name
   FROM conv2 c ANTI JOIN bad b ON c.rid = b.rid
@@ -84,3 +84,50 @@ sector_job_links AS (
   SELECT s.job_id, s.category_id, s.sector, j.status_jobStatus
   FROM sector_links s JOIN jobs j ON s.job_id = j.metadata_jobPostId
 )"""
+
+
+def clean_sql(expr: str) -> str:
+    """The text-cleaning rule as a DuckDB expression over ``expr``."""
+    cls = r"\t-\r\x1c-\x1f\x85\p{Z}"
+    return (
+        "regexp_replace(regexp_replace(regexp_replace("
+        f"replace({expr}, '&', 'and'), '[^a-zA-Z0-9.{cls}]', '', 'g'), "
+        f"'^{WS}+|{WS}+$', '', 'g'), '{WS}+', ' ', 'g')"
+    )
+
+
+HOURLY_SQL = r"\d+(\.\d+)?\s*(hour|hr|per hour|per hr)"
+EXCLUDED_SQL = r"(parttime|part time|intern|temp|freelance|flexible|\d+(\.\d+)?\s*(hour|hr|per hour|per hr))"
+
+POSTING_COLUMNS = (
+    "metadata_jobPostId, title, postedCompany_name, categories, employmentTypes, status_jobStatus, "
+    "minimumYearsExperience, salary_minimum, salary_maximum, average_salary, salary_type, occupationId, status_id, "
+    "positionLevels, metadata_expiryDate, metadata_newPostingDate, metadata_originalPostingDate, "
+    "metadata_isPostedOnBehalf, metadata_repostCount, metadata_totalNumberOfView, metadata_totalNumberJobApplication"
+)
+
+TIER_COLUMNS = (
+    "metadata_jobPostId, title, postedCompany_name, categories, employmentTypes, status_jobStatus, "
+    "minimumYearsExperience, salary_minimum, salary_maximum, average_salary, "
+    "positionLevels, metadata_expiryDate, metadata_newPostingDate, metadata_originalPostingDate, "
+    "metadata_isPostedOnBehalf, metadata_repostCount, metadata_totalNumberOfView, metadata_totalNumberJobApplication"
+)
+
+# Tier a before the salary cap and the deny list, then tiers a, b and c.
+TIERS_CTE = POSTINGS_CTE + f""",
+pre AS (
+  SELECT * REPLACE ({clean_sql('title')} AS title, upper({clean_sql('postedCompany_name')}) AS postedCompany_name)
+  FROM p
+  WHERE NOT is_blank AND employmentTypes IN ('Permanent', 'Full Time', 'Contract')
+),
+pre2 AS (
+  SELECT * FROM pre WHERE NOT coalesce(regexp_matches(title, '(?i){EXCLUDED_SQL}'), false)
+),
+tier_a AS (
+  SELECT {TIER_COLUMNS} FROM pre2
+  WHERE average_salary <= 400000 AND NOT isnan(average_salary)
+    AND (metadata_jobPostId IS NULL OR metadata_jobPostId NOT IN
+         (SELECT job_post_id FROM denied_postings WHERE job_post_id IS NOT NULL))
+),
+tier_b AS (SELECT * FROM tier_a WHERE minimumYearsExperience <= 40),
+tier_c AS (SELECT * FROM tier_b WHERE average_salary >= 3000 AND NOT isnan(average_salary))"""

@@ -103,5 +103,5 @@ def downcast(df: DataFrame) -> DataFrame:
             casts[c] = F.when(~F.isnan(F.col(c)), F.col(c)).cast("float")
     for c in ("metadata_totalNumberOfView", "metadata_totalNumberJobApplication"):
         if c in df.columns:
-            casts[c] = F.try_cast(F.col(c), "int")
+            casts[c] = F.col(c).try_cast("int")
     return df.withColumns(casts)

@@ -223,7 +223,7 @@ def frequent_industries(iqr: DataFrame, k: int = 8) -> DataFrame:
 
 def top_industry_rows(iqr: DataFrame, frequent: DataFrame) -> DataFrame:
     """Rows of the frequent industries: a semi join against at most k names."""
-    return iqr.join(F.broadcast(frequent.select(INDUSTRY)), INDUSTRY, "left_semi")
+    return iqr.join(F.broadcast(frequent.select(INDUSTRY)), INDUSTRY, "left_semi").select(*iqr.columns)
 
 
 def industry_experience_pivot(rows: DataFrame) -> DataFrame:

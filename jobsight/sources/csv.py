@@ -14,6 +14,10 @@ NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A", "<NA>")
 
 BOM = "\ufeff"
 
+# Quoted empty cells are read as this mark and turned back into "" after the scan,
+# so that empty text and null (an unquoted empty cell) stay distinct.
+EMPTY_MARK = "\u0001"
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -35,6 +39,7 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "emptyValue": EMPTY_MARK,
 }
 
 
@@ -69,9 +74,9 @@ def read_csv(
     cols = []
     for name in raw.columns:
         c = F.col(f"`{name}`")
-        c = F.when(~c.isin(tokens), c)
+        c = F.when(c == EMPTY_MARK, F.lit("")).when(~c.isin(tokens), c)
         dt = declared.get(name)
         if dt is not None and not isinstance(dt, T.StringType):
-            c = F.try_cast(c, dt.simpleString())
+            c = c.try_cast(dt)
         cols.append(c.alias(name))
     return conform(raw.select(cols), schema)
