@@ -23,7 +23,8 @@ def output_root(spark: SparkSession) -> str:
     """Root folder for written tables and stream state.
 
     ``spark.jobsight.outputDir`` wins; otherwise a ``jobsight`` folder under the
-    cluster's shared checkpoint folder is used.
+    cluster's shared checkpoint folder, and failing that under the session's table
+    warehouse (``spark.sql.warehouse.dir``), which is shared storage on a cluster.
     """
     value = spark.conf.get(OUTPUT_DIR_KEY, None)
     if value:
@@ -31,9 +32,7 @@ def output_root(spark: SparkSession) -> str:
     cp = checkpoint_dir(spark)
     if cp:
         return cp.rstrip("/") + "/jobsight"
-    raise ValueError(
-        f"set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a folder shared by the cluster"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/jobsight"
 
 
 def new_version() -> str:
