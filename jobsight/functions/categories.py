@@ -22,9 +22,17 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def parse_categories(c: Column) -> Column:
-    """Parse a categories JSON string to ``array<struct<category_id, category_name>>``."""
-    arr = F.try_variant_get(F.try_parse_json(c), "$", "array<variant>")
+def json_elements(c: Column) -> Column:
+    """The elements of a JSON array as ``array<variant>``; null for anything else."""
+    return F.try_variant_get(F.try_parse_json(c), "$", "array<variant>")
+
+
+def pairs_from_elements(arr: Column) -> Column:
+    """The (category_id, category_name) list from an ``array<variant>`` column.
+
+    ``arr`` should be a column reference: it is used three times, so passing the parse
+    itself would parse the text three times.
+    """
     kept = F.filter(
         arr,
         lambda e: _present(F.try_variant_get(e, "$.id", "variant"))
@@ -40,3 +48,13 @@ def parse_categories(c: Column) -> Column:
     )
     empty = F.array().cast(PARSED_TYPE)
     return F.when(arr.isNull() | bad_id, empty).otherwise(pairs.cast(PARSED_TYPE))
+
+
+def parse_categories(c: Column) -> Column:
+    """Parse a categories JSON string to ``array<struct<category_id, category_name>>``.
+
+    A self-contained expression for one-off use; on tables prefer
+    ``jobsight.operators.normalize.with_parsed_categories``, which parses each value
+    once.
+    """
+    return pairs_from_elements(json_elements(c))

@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 WS_CLASS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 WS = f"[{WS_CLASS}]"
 
+# The same whitespace set spelled out, for the non-regex trim: tab, line feed, vertical
+# tab, form feed, carriage return, U+001C..U+001F, NEL, no-break space, ogham space,
+# U+2000..U+200A, line and paragraph separators, narrow no-break, medium mathematical
+# and ideographic spaces, and the ordinary space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000 "
+)
+
 # Title words that mark part-time, intern, temporary, freelance or flexible jobs.
 EXCLUDED_TITLE_WORDS = ("parttime", "part time", "intern", "temp", "freelance", "flexible")
 
@@ -32,8 +42,8 @@ def is_blank(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(_col(c), f"^{WS}+|{WS}+$", "")
+    """Remove leading and trailing Unicode whitespace (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -5,25 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.functions.categories import parse_categories
+from jobsight.functions.categories import json_elements, pairs_from_elements
 from jobsight.schema import CATEGORIES, JOB_ID
 
 
 def with_parsed_categories(df: DataFrame, source: str = CATEGORIES, target: str = "parsed") -> DataFrame:
-    """Add the parsed (category_id, category_name) list of each row."""
-    return df.withColumn(target, parse_categories(F.col(source)))
+    """Add the parsed (category_id, category_name) list of each row.
+
+    The JSON text is parsed once into its own projection; the element checks then read
+    that column. Spark does not merge the two projections, because the parse is not
+    cheap and the second one refers to it three times.
+    """
+    tmp = f"_{target}_elements"
+    return (
+        df.withColumn(tmp, json_elements(F.col(source)))
+        .withColumn(target, pairs_from_elements(F.col(tmp)))
+        .drop(tmp)
+    )
 
 
 def explode_categories(df: DataFrame, job_id: str = JOB_ID) -> DataFrame:
     """One row per parsed category: (job id, category_pos, category_id, category_name).
 
     ``category_pos`` is the 0-based position in the parsed list; an empty list gives
-    no row. The parse runs inside the generator's projection, so it is one pass.
+    no row.
     """
-    parsed = df.select(F.col(job_id), parse_categories(F.col(CATEGORIES)).alias("parsed"))
+    parsed = with_parsed_categories(df.select(job_id, CATEGORIES)).select(job_id, "parsed")
+    # The outer form keeps Spark from inferring a filter on the parsed list, which it
+    # would push below the parse and so evaluate the parse twice.
     return parsed.select(
-        job_id, F.posexplode("parsed").alias("category_pos", "c")
-    ).select(
+        job_id, F.posexplode_outer("parsed").alias("category_pos", "c")
+    ).where(F.col("c").isNotNull()).select(
         job_id,
         F.col("category_pos").cast("int").alias("category_pos"),
         F.col("c.category_id").alias("category_id"),

@@ -212,15 +212,13 @@ def describe_columns(df: DataFrame, columns, group_label: str | None = None) ->
     )
 
 
-def quarantine_reasons(df: DataFrame) -> Column:
-    """The basic checks a row fails, in a fixed order."""
-    from jobsight.functions.categories import parse_categories
-
+def quarantine_reasons(parsed: str = "_parsed") -> Column:
+    """The basic checks a row fails, in a fixed order; ``parsed`` holds the parsed list."""
     blank = blank_categories()
     checks = [
         ("null_id", F.col(JOB_ID).isNull()),
         ("blank_categories", blank),
-        ("empty_parse", ~blank & (F.size(parse_categories(F.col(CATEGORIES))) == 0)),
+        ("empty_parse", ~blank & (F.size(F.col(parsed)) == 0)),
         ("salary_inverted", inverted_salary()),
         ("salary_out_of_range", out_of_range_salary()),
     ]
@@ -229,7 +227,11 @@ def quarantine_reasons(df: DataFrame) -> Column:
 
 
 def with_quarantine_reasons(df: DataFrame) -> DataFrame:
-    return df.withColumn("reasons", quarantine_reasons(df))
+    """Every row with ``reasons``, the list of basic checks it fails (maybe empty)."""
+    from jobsight.operators.normalize import with_parsed_categories
+
+    parsed = with_parsed_categories(df, target="_parsed")
+    return parsed.withColumn("reasons", quarantine_reasons("_parsed")).drop("_parsed")
 
 
 def quality_report(df: DataFrame) -> DataFrame:
@@ -238,14 +240,15 @@ def quality_report(df: DataFrame) -> DataFrame:
     Counts of rows, blanks, empty parses and salary inconsistencies come from one
     scan; duplicate rows and repeated ids need their own distinct aggregates.
     """
-    from jobsight.functions.categories import parse_categories
+    from jobsight.operators.normalize import with_parsed_categories
 
     blank = blank_categories()
     nb = ~blank
-    simple = df.agg(
+    parsed = with_parsed_categories(df.select(CATEGORIES, *SALARY_COLUMNS), target="_parsed")
+    simple = parsed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(blank).alias("blank_categories"),
-        F.count_if(nb & (F.size(parse_categories(F.col(CATEGORIES))) == 0)).alias("empty_parse"),
+        F.count_if(nb & (F.size("_parsed") == 0)).alias("empty_parse"),
         F.count_if(nb & inverted_salary()).alias("salary_inverted"),
         F.count_if(nb & out_of_range_salary()).alias("salary_out_of_range"),
     )

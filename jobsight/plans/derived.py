@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsight.operators import dashboard, enrich, normalize, salary
-from jobsight.sources.tables import read_postings, read_table
+from jobsight.sources.tables import balance, read_postings, read_table
 
 
 @dataclass
@@ -29,7 +29,7 @@ class Inputs:
 
     @property
     def postings(self) -> DataFrame:
-        return self._get("postings", lambda: read_postings(self.spark, self.data_dir))
+        return self._get("postings", lambda: balance(read_postings(self.spark, self.data_dir)))
 
     @property
     def industry_map(self) -> DataFrame:
@@ -41,7 +41,7 @@ class Inputs:
 
     @property
     def updates(self) -> DataFrame:
-        return self._get("posting_updates", lambda: read_table(self.spark, self.data_dir, "posting_updates"))
+        return self._get("posting_updates", lambda: balance(read_table(self.spark, self.data_dir, "posting_updates")))
 
 
 def links(postings: DataFrame) -> DataFrame:

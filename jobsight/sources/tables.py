@@ -33,6 +33,20 @@ def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "postings"))
 
 
+def balance(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
+
+    A table stored as a few large row groups scans in a few tasks, which then also run
+    every per-row expression (JSON parsing, regex cleaning). Such an input is small by
+    construction (few splits), so one round-robin exchange is cheap; a large input
+    already has at least as many splits as cores and is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as a new version of table ``name`` under ``root``.
 
