@@ -131,3 +131,21 @@ tier_a AS (
 ),
 tier_b AS (SELECT * FROM tier_a WHERE minimumYearsExperience <= 40),
 tier_c AS (SELECT * FROM tier_b WHERE average_salary >= 3000 AND NOT isnan(average_salary))"""
+
+# Postings columns with their DuckDB kinds: 's' text, 'd' floating, 'o' other.
+POSTING_KINDS = (
+    ("metadata_jobPostId", "s"), ("title", "s"), ("postedCompany_name", "s"), ("categories", "s"),
+    ("employmentTypes", "s"), ("status_jobStatus", "s"), ("minimumYearsExperience", "o"),
+    ("salary_minimum", "d"), ("salary_maximum", "d"), ("average_salary", "d"), ("salary_type", "s"),
+    ("occupationId", "s"), ("status_id", "o"), ("positionLevels", "s"), ("metadata_expiryDate", "s"),
+    ("metadata_newPostingDate", "s"), ("metadata_originalPostingDate", "s"), ("metadata_isPostedOnBehalf", "o"),
+    ("metadata_repostCount", "o"), ("metadata_totalNumberOfView", "o"), ("metadata_totalNumberJobApplication", "o"),
+)
+
+
+def missing_sql(col: str, kind: str) -> str:
+    return f"({col} IS NULL OR isnan({col}))" if kind == "d" else f"({col} IS NULL)"
+
+
+def distinct_value_sql(col: str, kind: str) -> str:
+    return f"CASE WHEN NOT isnan({col}) THEN {col} END" if kind == "d" else col
