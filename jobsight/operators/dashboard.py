@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from jobsight.functions.experience import experience_band
+from jobsight.operators.ranking import combine_rows, global_row_number
 from jobsight.schema import EXPERIENCE, JOB_ID, STATUS, STATUSES
 
 
@@ -97,11 +98,9 @@ def sector_category_list(mapping: DataFrame) -> DataFrame:
 
 def category_listing(mapping: DataFrame) -> DataFrame:
     """Every dimension row with its sector, ranked by sector then name (code-point order)."""
-    d = sector_dimension(mapping)
-    w = Window.orderBy(
-        F.col("sector").cast("binary").asc_nulls_last(), F.col("category_name").cast("binary").asc_nulls_last()
-    )
-    return d.select("sector", "category_name", F.row_number().over(w).cast("int").alias("listing_rank"))
+    d = sector_dimension(mapping).select("sector", "category_name", "category_id")
+    order = [F.col("sector").asc_nulls_last(), F.col("category_name").asc_nulls_last(), F.col("category_id")]
+    return global_row_number(d, order, "listing_rank").select("sector", "category_name", "listing_rank")
 
 
 def experience_year_counts(jobs: DataFrame, years: str = EXPERIENCE) -> DataFrame:
@@ -125,7 +124,7 @@ def key_metrics(jobs: DataFrame, mapping: DataFrame) -> DataFrame:
     d = sector_dimension(mapping).agg(
         F.count_distinct("sector").alias("n_sectors"), F.count(F.lit(1)).alias("n_categories")
     )
-    row = j.crossJoin(d)  # two one-row aggregates
+    row = combine_rows(j, d)
     cols = [F.col("total_postings"), F.col("n_sectors"), F.col("n_categories")]
     for _, p in STATUSES:
         cols.append(F.col(f"{p}_n"))

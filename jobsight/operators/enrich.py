@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobsight.functions.experience import experience_level
 from jobsight.functions.numeric import to_double
 from jobsight.operators.lookups import small_table
+from jobsight.operators.skew import spread_null_key
 from jobsight.schema import (
     DEFAULT_INDUSTRY,
     EXPERIENCE,
@@ -82,14 +83,13 @@ def enrich_jobs(
     """One row per postings row: numeric experience and salary, level and primary industry.
 
     A posting with no parsed category or a null id gets ``unknown``. The join is on
-    the job id; skewed ids are split by adaptive skew-join handling.
+    the job id: null ids are spread over many tasks by a never-matching key, and a
+    heavily repeated id is split by adaptive skew-join handling.
     """
     prepared = with_experience_level(prepare_jobs(postings))
-    joined = prepared.join(
-        primary.withColumnRenamed("industry", "industry_category"),
-        prepared[job_id] == primary["job_id"],
-        "left",
-    ).drop(primary["job_id"])
+    keyed = prepared.withColumn("_jk", spread_null_key(F.col(job_id), *[F.col(f"`{c}`") for c in prepared.columns]))
+    right = primary.select(F.col("job_id").alias("_jk"), F.col("industry").alias("industry_category"))
+    joined = keyed.join(right, "_jk", "left").drop("_jk")
     return joined.withColumn(
         "industry_category", F.coalesce(F.col("industry_category"), F.lit(unknown))
     )

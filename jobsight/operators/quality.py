@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from jobsight.functions.text import is_blank
 from jobsight.operators.cleaning import blank_categories, non_blank_categories
+from jobsight.operators.ranking import combine_rows, global_row_number
 from jobsight.schema import CATEGORIES, JOB_ID, SALARY_AVG, SALARY_COLUMNS, SALARY_MAX, SALARY_MIN, UNINFORMATIVE_COLUMNS
 
 _FLOATS = (T.DoubleType, T.FloatType)
@@ -174,13 +175,12 @@ def duplicate_keys(df: DataFrame, keys=(JOB_ID,)) -> DataFrame:
 def company_names(df: DataFrame, col: str = "postedCompany_name") -> DataFrame:
     """Distinct raw names with their rank in code-point order and their upper-case form.
 
-    The rank window runs over the distinct names only, which number far fewer than rows.
+    Names are ranked by a distributed sort, not a single-partition window, since the
+    number of distinct names grows with the data.
     """
     names = non_blank_categories(df).where(F.col(col).isNotNull()).select(F.col(col).alias("raw_name")).distinct()
-    w = Window.orderBy(F.col("raw_name").cast("binary"))
-    return names.select(
-        "raw_name", F.row_number().over(w).cast("int").alias("name_rank"), F.upper("raw_name").alias("upper_name")
-    )
+    ranked = global_row_number(names, [F.col("raw_name")], "name_rank")
+    return ranked.select("raw_name", "name_rank", F.upper("raw_name").alias("upper_name"))
 
 
 def describe_columns(df: DataFrame, columns, group_label: str | None = None) -> DataFrame:
@@ -254,7 +254,7 @@ def quality_report(df: DataFrame) -> DataFrame:
     )
     dup = duplicate_rows(df).select("n_duplicates")
     keys = duplicate_keys(df).select("n_repeats")
-    row = simple.crossJoin(dup).crossJoin(keys)  # three one-row aggregates
+    row = combine_rows(simple, dup, keys)
     names = ["rows", "blank_categories", "empty_parse", "salary_inverted", "salary_out_of_range"]
     items = [(_lit(n), n) for n in names] + [(_lit("duplicate_rows"), "n_duplicates"), (_lit("repeated_ids"), "n_repeats")]
     return _stack(row, items, "check_name, n").select("check_name", F.col("n").cast("bigint"))

@@ -200,7 +200,7 @@ def industry_salary_stats(iqr: DataFrame, min_rows: int = 10) -> DataFrame:
         .where(F.col("n") >= min_rows)
         .select(INDUSTRY, "n", *[round_half_even(F.col(c)).alias(c) for c in ("mean", "median", "min", "max", "std")])
     )
-    w = Window.orderBy(F.col("mean").desc_nulls_last(), F.col(INDUSTRY).cast("binary"))
+    w = Window.orderBy(F.col("mean").desc_nulls_last(), F.col(INDUSTRY))
     return stats.withColumn("salary_rank", F.row_number().over(w).cast("int"))
 
 
@@ -217,7 +217,7 @@ def bottom_industries(stats: DataFrame, k: int = 10) -> DataFrame:
 def frequent_industries(iqr: DataFrame, k: int = 8) -> DataFrame:
     """The k industries with most rows, ties by name; ranked 1..k."""
     counts = iqr.groupBy(INDUSTRY).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.col("n").desc(), F.col(INDUSTRY).cast("binary"))
+    w = Window.orderBy(F.col("n").desc(), F.col(INDUSTRY))
     return counts.withColumn("freq_rank", F.row_number().over(w).cast("int")).where(F.col("freq_rank") <= k)
 
 

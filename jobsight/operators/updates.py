@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsight.operators.skew import spread_null_key
 from jobsight.schema import JOB_ID
 
 UPDATED_COLUMNS = ("status_jobStatus", "metadata_repostCount", "metadata_expiryDate")
@@ -62,11 +63,12 @@ def apply_latest(postings: DataFrame, latest: DataFrame) -> DataFrame:
     table, because the latest event per id does not change.
     """
     lat = latest.select(
-        F.col("job_post_id").alias("_jid"), *[F.col(c).alias(f"_new_{c}") for c in UPDATED_COLUMNS]
+        F.col("job_post_id").alias("_jk"), F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in UPDATED_COLUMNS]
     )
-    j = postings.join(lat, postings[JOB_ID] == F.col("_jid"), "left")
+    keyed = postings.withColumn("_jk", spread_null_key(F.col(JOB_ID), *[F.col(f"`{c}`") for c in postings.columns]))
+    j = keyed.join(lat, "_jk", "left")
     cols = [
-        F.when(F.col("_jid").isNotNull(), F.col(f"_new_{c}")).otherwise(postings[c]).alias(c) if c in UPDATED_COLUMNS else postings[c]
+        F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in UPDATED_COLUMNS else F.col(f"`{c}`")
         for c in postings.columns
     ]
     return j.select(*cols)
