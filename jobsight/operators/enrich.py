@@ -46,19 +46,23 @@ def link_industry(bridge: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def primary_industry(linked: DataFrame) -> DataFrame:
+def primary_industry(linked: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """Each non-null job's industry of its first-listed category.
 
     Ordered by category_pos, then category_id, then industry, so it is the first
-    category in the posting's JSON, not the lowest id. ``min`` of a struct is a
-    partial aggregate, so repeats collapse map-side.
+    category in the posting's JSON, not the lowest id. The (position, id) order is
+    packed into one 64-bit key, so the per-job minimum is a fixed-width hash
+    aggregate with map-side combining; the industry (the smallest one when an id has
+    two spellings) then comes from a per-category table, one row per category id,
+    taken from ``mapping`` (the mapped dimension) when given, else from the links.
     """
-    return (
-        linked.where(F.col("job_id").isNotNull() & F.col("industry").isNotNull())
-        .groupBy("job_id")
-        .agg(F.min(F.struct("category_pos", "category_id", "industry")).alias("_first"))
-        .select("job_id", F.col("_first.industry").alias("industry"))
-    )
+    rows = linked.where(F.col("job_id").isNotNull() & F.col("industry").isNotNull())
+    key = F.col("category_pos").cast("long") * F.lit(1 << 32) + (F.col("category_id").cast("long") + F.lit(1 << 31))
+    first = rows.groupBy("job_id").agg(F.min(key).alias("_key"))
+    first = first.withColumn("category_id", ((F.col("_key") % F.lit(1 << 32)) - F.lit(1 << 31)).cast("int"))
+    source = mapping if mapping is not None else rows
+    per_category = source.where(F.col("industry").isNotNull()).groupBy("category_id").agg(F.min("industry").alias("industry"))
+    return first.join(per_category, "category_id").select("job_id", "industry")
 
 
 def prepare_jobs(df: DataFrame, drops=SALARY_ANALYSIS_DROPS) -> DataFrame:

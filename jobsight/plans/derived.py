@@ -65,7 +65,8 @@ def linked(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
 
 
 def primary(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
-    return enrich.primary_industry(linked(postings, industry_map))
+    m = mapping(postings, industry_map)
+    return enrich.primary_industry(enrich.link_industry(bridge(postings), m), m)
 
 
 def enriched(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
