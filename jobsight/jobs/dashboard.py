@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsight.jobs.reference_sql import MAPPING_CTE
+from jobsight.jobs.reference_sql import MAPPING_CTE, clean_sql
 from jobsight.operators import dashboard as D
 from jobsight.operators import normalize
 from jobsight.plans import derived
@@ -180,3 +180,30 @@ SELECT CAST(t AS BIGINT) AS total_postings, CAST(s AS BIGINT) AS n_sectors, CAST
 FROM j, d"""
 
 DASHBOARD_TABLES_SQL = KEY_METRICS_SQL
+
+
+def posting_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings per posting month and status, with each status's share of the month."""
+    return D.posting_month_counts(normalize.jobs_table(Inputs(spark, data_dir).postings))
+
+
+def company_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings per standardised company, their share and rank."""
+    return D.company_postings(Inputs(spark, data_dir).postings)
+
+
+POSTING_MONTH_COUNTS_SQL = """
+WITH c AS (
+  SELECT CASE WHEN regexp_matches(metadata_newPostingDate, '^[0-9]{4}-(0[1-9]|1[0-2])-[0-9]{2}$')
+              THEN substr(metadata_newPostingDate, 1, 7) END AS month,
+         status_jobStatus, count(*) AS n
+  FROM postings GROUP BY ALL
+)
+SELECT month, status_jobStatus, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY month) AS month_share FROM c"""
+
+COMPANY_POSTINGS_SQL = f"""
+WITH c AS (SELECT upper({clean_sql('postedCompany_name')}) AS company_std, count(*) AS n FROM postings GROUP BY 1),
+s AS (SELECT company_std, n, n / sum(n) OVER () AS share FROM c)
+SELECT company_std, CAST(n AS BIGINT) AS n, share,
+       CAST(row_number() OVER (ORDER BY n DESC, company_std COLLATE "C") AS INTEGER) AS company_rank
+FROM s WHERE company_std IS NOT NULL"""

@@ -134,3 +134,38 @@ def key_metrics(jobs: DataFrame, mapping: DataFrame) -> DataFrame:
             )
         )
     return row.select(*cols)
+
+
+# A posting date as landed: four-digit year, month, day.
+ISO_DATE = r"^[0-9]{4}-(0[1-9]|1[0-2])-[0-9]{2}$"
+
+
+def posting_month_counts(jobs: DataFrame, date_col: str = "metadata_newPostingDate") -> DataFrame:
+    """Rows per (posting month, status) and each status's share of its month.
+
+    The month is the 'YYYY-MM' prefix of a well-formed posting date, null otherwise;
+    null months and statuses are their own groups. The share window spans aggregated
+    rows of one month only.
+    """
+    d = F.col(date_col)
+    month = F.when(d.rlike(ISO_DATE), F.substring(d, 1, 7))
+    counts = jobs.groupBy(month.alias("month"), STATUS).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("month"))
+    return counts.withColumn("month_share", F.col("n") / total.cast("double"))
+
+
+def company_postings(postings: DataFrame, company_col: str = "postedCompany_name") -> DataFrame:
+    """Rows per standardised company, their share of all rows, and a rank by rows.
+
+    Companies are compared after cleaning and upper-casing, so case and spacing
+    variants of one name count together; a null name is left out of the ranking but
+    counted in the share's denominator. The rank is a distributed sort (rows
+    descending, then name), because the number of companies grows with the data.
+    """
+    from jobsight.functions.text import standardise_company
+
+    std = standardise_company(F.col(company_col))
+    counts = postings.groupBy(std.alias("company_std")).agg(F.count(F.lit(1)).alias("n"))
+    shared = share_of_total(counts).where(F.col("company_std").isNotNull())
+    ranked = global_row_number(shared, [F.col("n").desc(), F.col("company_std")], "company_rank")
+    return ranked.select("company_std", "n", "share", "company_rank")
