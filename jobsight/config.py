@@ -16,7 +16,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return None
 
 
 def output_root(spark: SparkSession) -> str:

@@ -259,3 +259,8 @@ def format_metrics(stats: DataFrame) -> DataFrame:
 
 def with_level_rank(df: DataFrame) -> DataFrame:
     return df.withColumn("level_rank", level_rank(F.col(LEVEL)))
+
+
+def level_order(df: DataFrame) -> DataFrame:
+    """Rows sorted by the fixed level order, 'Unknown' last; unlisted levels after it."""
+    return df.orderBy(level_rank(F.col(LEVEL)).asc_nulls_last())

@@ -41,8 +41,12 @@ def balance(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     construction (few splits), so one round-robin exchange is cheap; a large input
     already has at least as many splits as cores and is returned unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) plan the scan themselves
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 

@@ -28,3 +28,11 @@ def test_levels_and_bands(spark):
 def test_level_rank_order(spark):
     df = spark.createDataFrame([("No experience",), ("30+ years",), ("Unknown",)], "l string")
     assert [r[0] for r in df.select(level_rank(F.col("l"))).collect()] == [1, 9, 10]
+
+
+def test_level_order(spark):
+    from jobsight.operators.salary import level_order
+
+    df = spark.createDataFrame([("Unknown",), ("30+ years",), ("No experience",), ("3-5 years",)], "experience_level string")
+    got = [r[0] for r in level_order(df).collect()]
+    assert got == ["No experience", "3-5 years", "30+ years", "Unknown"]
