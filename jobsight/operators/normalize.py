@@ -71,3 +71,22 @@ def normalize(postings: DataFrame, job_id: str = JOB_ID) -> tuple[DataFrame, Dat
     jobs = jobs_table(postings)
     links = explode_categories(postings, job_id)
     return jobs, category_dimension(links), job_category_bridge(links, job_id)
+
+
+def named_links(links: DataFrame, job_id: str = JOB_ID) -> DataFrame:
+    """Distinct (job_id, category_id, category_name) with the smallest position.
+
+    Both the bridge and the dimension follow from it (``bridge_from_named``,
+    ``dimension_from_named``), so a pipeline that stores it parses the JSON once.
+    """
+    return links.groupBy(F.col(job_id).alias("job_id"), "category_id", "category_name").agg(
+        F.min("category_pos").alias("category_pos")
+    )
+
+
+def bridge_from_named(named: DataFrame) -> DataFrame:
+    return named.groupBy("job_id", "category_id").agg(F.min("category_pos").alias("category_pos"))
+
+
+def dimension_from_named(named: DataFrame) -> DataFrame:
+    return named.select("category_id", "category_name").distinct()

@@ -56,19 +56,44 @@ def clean_tiers(postings: DataFrame, denied: DataFrame, root: str | None = None)
     return out
 
 
+def normalize_once(postings: DataFrame, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(jobs, categories, job_categories) with the category JSON parsed once.
+
+    The links, reduced to one row per (job, id, name), are written as an intermediate
+    table of this run; the dimension and the bridge are then read from it. Raises
+    ``ValueError`` before writing anything when categories is missing.
+    """
+    jobs = normalize.jobs_table(postings)
+    named = write_table(normalize.named_links(normalize.explode_categories(postings)), root, "category_links")
+    return jobs, normalize.dimension_from_named(named), normalize.bridge_from_named(named)
+
+
+def validate_normalized(sizes: DataFrame, postings: DataFrame) -> None:
+    """Check the written shapes: jobs keeps every row and drops one column."""
+    got = {r["table_name"]: (r["row_count"], r["column_count"]) for r in sizes.collect()}
+    rows = postings.count()
+    expected_cols = {"jobs": len(postings.columns) - 1, "categories": 2, "job_categories": 3}
+    if got["jobs"][0] != rows:
+        raise ValueError(f"jobs has {got['jobs'][0]} rows, postings {rows}")
+    for name, cols in expected_cols.items():
+        if got[name][1] != cols:
+            raise ValueError(f"{name} has {got[name][1]} columns, expected {cols}")
+
+
 def normalized_tables(postings: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
     """Write jobs, categories and job_categories; validate shapes and distinct counts.
 
     Raises ``ValueError`` before writing anything when categories is missing.
     """
     root = _root(postings, root)
-    jobs, dim, bridge = normalize.normalize(postings)
+    jobs, dim, bridge = normalize_once(postings, root)
     written = {
         "jobs": write_table(jobs, root, "jobs"),
         "categories": write_table(dim, root, "categories"),
         "job_categories": write_table(bridge, root, "job_categories"),
     }
     sizes = table_sizes(written)
+    validate_normalized(sizes, postings)
     shapes = quality.table_shapes({"postings": postings, **written})
     distinct = quality.distinct_counts(written["jobs"], "jobs")
     for name in ("categories", "job_categories"):
@@ -84,7 +109,7 @@ def normalized_tables(postings: DataFrame, root: str | None = None) -> dict[str,
 def dashboard_named_tables(postings: DataFrame, industry_map: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
     """Write Jobs, Categories (with Sector) and JobCategories under the dashboard's names."""
     root = _root(postings, root)
-    jobs, dim, bridge = normalize.normalize(postings)
+    jobs, dim, bridge = normalize_once(postings, root)
     cats = enrich.industry_mapping(dim, industry_map).select(
         F.col("category_id").alias("Cat_ID"), F.col("category_name").alias("Cat_Name"), F.col("industry").alias("Sector")
     )
@@ -99,7 +124,7 @@ def dashboard_named_tables(postings: DataFrame, industry_map: DataFrame, root: s
 def build_dashboard(postings: DataFrame, industry_map: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
     """Write every dashboard table; the normalised tables are written first and re-read."""
     root = _root(postings, root)
-    jobs, dim, bridge = normalize.normalize(postings)
+    jobs, dim, bridge = normalize_once(postings, root)
     jobs = write_table(jobs.select("metadata_jobPostId", "status_jobStatus", "minimumYearsExperience"), root, "dashboard_jobs")
     bridge = write_table(bridge, root, "dashboard_bridge")
     mapping = write_table(enrich.industry_mapping(dim, industry_map), root, "dashboard_mapping")

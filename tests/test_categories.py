@@ -82,3 +82,23 @@ def test_missing_categories_column_is_an_error(spark):
     df = spark.createDataFrame([("J1",)], "metadata_jobPostId string")
     with pytest.raises(ValueError):
         normalize.normalize(df)
+
+
+def test_named_links_give_the_same_tables(spark):
+    # Made-up postings: one id under two spellings, repeats and a null id.
+    p = _postings(
+        spark,
+        [
+            ("J1", '[{"id":6,"category":"Legal"},{"id":6,"category":"Legal "},{"id":5,"category":"Insurance"}]', "Open"),
+            ("J1", '[{"id":5,"category":"Insurance"},{"id":6,"category":"legal"}]', "Open"),
+            (None, '[{"id":5,"category":"Insurance"}]', "Closed"),
+        ],
+    )
+    links = normalize.explode_categories(p)
+    named = normalize.named_links(links)
+    assert sorted(map(tuple, normalize.bridge_from_named(named).collect()), key=str) == sorted(
+        map(tuple, normalize.job_category_bridge(links).collect()), key=str
+    )
+    assert sorted(map(tuple, normalize.dimension_from_named(named).collect())) == sorted(
+        map(tuple, normalize.category_dimension(links).collect())
+    )

@@ -1,4 +1,7 @@
-"""Dashboard figures count links, not jobs; shares and null groups."""
+"""Dashboard figures count links, not jobs; shares and null groups.
+
+The postings below are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 

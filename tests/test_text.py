@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.text import clean_text, is_blank, is_excluded_title, is_hourly_rate, standardise_company
 
+# Made-up titles for the test, with expected cleaned form and exclusion flag.
 TITLES = [
     ("  R&D   Engineer (Sr.) ", "RandD Engineer Sr.", False),
     ("Part-Time Clerk", "PartTime Clerk", True),

@@ -8,6 +8,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def test_latest_event_and_redelivery(spark):
+    # Made-up postings and status events for the test.
     postings = spark.createDataFrame(
         [("J1", "Open", 0, "2024-02-01"), ("J2", "Closed", 1, "2024-03-01"), ("J2", "Closed", 1, "2024-03-01")],
         "metadata_jobPostId string, status_jobStatus string, metadata_repostCount int, metadata_expiryDate string",
