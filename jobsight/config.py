@@ -46,3 +46,26 @@ def new_version() -> str:
 def source_token(*parts: str) -> str:
     """A short stable token naming a stream's source, for its state folders."""
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
+# Session settings the jobs are planned for on a large cluster. Adaptive execution
+# coalesces small shuffle partitions, splits skewed join partitions (a repeated job id)
+# and turns joins with a small measured side into broadcast joins.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overwrite: bool = False) -> None:
+    """Set ``CLUSTER_SETTINGS`` on a session, keeping values it already has."""
+    for key, value in CLUSTER_SETTINGS.items():
+        if overwrite or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -20,7 +20,7 @@ from jobsight.config import output_root, source_token
 from jobsight.operators import cleaning, normalize
 from jobsight.operators.updates import UPDATED_COLUMNS
 from jobsight.schema import JOB_ID, POSTINGS_SCHEMA, UPDATES_SCHEMA
-from jobsight.streaming.sources import drain, file_stream
+from jobsight.streaming.sources import drain, ensure_state_store, file_stream
 
 
 @dataclass(frozen=True)
@@ -132,6 +132,7 @@ def postings_stream_ingest(
     De-duplication keeps every id seen in the streaming state store (restored from the
     checkpoint on restart), so an id is written once however often it arrives.
     """
+    ensure_state_store(spark)
     paths = stream_paths(spark, "postings_ingest", source, root)
     stream = file_stream(spark, source, POSTINGS_SCHEMA, max_files_per_trigger)
     unique = stream.where(F.col(JOB_ID).isNotNull()).dropDuplicates([JOB_ID])
@@ -157,6 +158,7 @@ def status_upsert_stream(
     in state with no watermark, so no event is dropped for lateness. Each batch appends
     the updated rows to a state log; the table is the maximum per posting.
     """
+    ensure_state_store(spark)
     paths = stream_paths(spark, "status_upsert", source, root)
     stream = file_stream(spark, source, UPDATES_SCHEMA, max_files_per_trigger)
     latest = (

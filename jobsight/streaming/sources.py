@@ -32,3 +32,18 @@ def drain(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def ensure_state_store(spark: SparkSession) -> None:
+    """Use the RocksDB state store for stateful streams unless the session chose one.
+
+    De-duplication and per-posting state grow with the distinct keys ever seen; RocksDB
+    keeps them on local disk instead of the executor heap. A query records its provider
+    in its checkpoint, so restarts keep whatever the first run used.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
