@@ -70,3 +70,18 @@ def test_streams_resume(spark, sf0001, landing):
         assert ingest["postings"].select("metadata_jobPostId").distinct().count() == ids
         assert ingest["null_id"].count() == postings.where(F.col("metadata_jobPostId").isNull()).count()
         assert _multiset(status) == _multiset(latest_events(updates))
+
+
+def test_ingest_keeps_whole_input_rows(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="streams-")
+    from jobsight.streaming.sources import table_glob
+
+    out = S.postings_stream_ingest(spark, table_glob(sf0001, "postings"), root)["postings"]
+    postings = read_postings(spark, sf0001)
+    # every kept row equals some input row in every column (null-safe)
+    cond = None
+    for c in postings.columns:
+        e = out[c].eqNullSafe(postings[c])
+        cond = e if cond is None else cond & e
+    matched = out.join(postings, cond, "left_semi")
+    assert matched.count() == out.count()
