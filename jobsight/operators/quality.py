@@ -138,22 +138,15 @@ def salary_out_of_range(df: DataFrame) -> DataFrame:
     return non_blank_categories(df).where(out_of_range_salary()).select(JOB_ID, *SALARY_COLUMNS)
 
 
-def _nan_safe(df: DataFrame, c: str) -> Column:
-    """A column made comparable for duplicate detection: NaN equal to NaN."""
-    col = _q(c)
-    if _is_float(df, c):
-        return F.when(F.isnan(col), F.lit("NaN")).otherwise(col.cast("string"))
-    return col
-
-
 def duplicate_rows(df: DataFrame, ignore=UNINFORMATIVE_COLUMNS) -> DataFrame:
     """(n_rows, n_duplicates) over non-blank-category rows; nulls and NaNs compare equal.
 
     Counted as rows minus distinct rows: a distinct aggregate over a struct of the
-    columns, which keeps null fields.
+    columns, which keeps null fields. Spark normalises floating-point grouping keys,
+    so NaN equals NaN (and -0.0 equals 0.0).
     """
     base = non_blank_categories(df).drop(*ignore)
-    key = F.struct(*[_nan_safe(base, c).alias(c) for c in base.columns])
+    key = F.struct(*[_q(c) for c in base.columns])
     return base.agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct(key).alias("_distinct")
     ).select("n_rows", (F.col("n_rows") - F.col("_distinct")).alias("n_duplicates"))

@@ -60,3 +60,12 @@ def test_key_metrics_absent_status(spark):
     mapping = spark.createDataFrame([(1, "Legal", "B")], "category_id int, category_name string, industry string")
     m = D.key_metrics(jobs, mapping).collect()[0]
     assert (m["total_postings"], m["open_share"], m["reopen_n"], m["reopen_share"]) == (2, 1.0, 0, 0.0)
+
+
+def test_duplicate_rows_treat_nan_and_null_as_equal(spark):
+    from jobsight.operators.quality import duplicate_rows
+
+    rows = [("J1", "[]", float("nan"), None), ("J1", "[]", float("nan"), None), ("J2", "[]", -0.0, 1), ("J2", "[]", 0.0, 1), ("J3", " ", 1.0, 1)]
+    df = spark.createDataFrame(rows, "metadata_jobPostId string, categories string, average_salary double, status_id int")
+    got = duplicate_rows(df).collect()[0]
+    assert (got["n_rows"], got["n_duplicates"]) == (4, 2)
