@@ -119,13 +119,25 @@ def in_tier_c() -> Column:
 def cleaned_tiers(df: DataFrame, denied: DataFrame) -> DataFrame:
     """Tier a, b and c rows tagged by ``tier``; a row of c is also listed in b and a.
 
-    One pass: each tier-a row is fanned out to the tiers it belongs to.
+    One pass. The cheap rules stay filters, so they reach the scan. The title rule
+    needs the cleaned title: it empties the row's tier list instead of filtering, and
+    the list is exploded with ``explode_outer``. A filter on the cleaned title would be
+    pushed below the cleaning projection, and each title would be cleaned twice.
     """
-    a = tier_a(df, denied)
-    tiers = F.filter(
+    base = non_blank_categories(df)
+    base = drop_uninformative(base)
+    base = employment_filter(base)
+    base = salary_cap(base)
+    base = id_denylist(base, denied)
+    cleaned = clean_names(base)
+    kept = F.filter(
         F.array(F.lit("a"), F.when(in_tier_b(), "b"), F.when(in_tier_c(), "c")), lambda t: t.isNotNull()
     )
-    return a.select(F.explode(tiers).alias("tier"), *a.columns)
+    tiers = F.when(is_excluded_title(F.col(TITLE)), F.array().cast("array<string>")).otherwise(kept)
+    return (
+        cleaned.select(F.explode_outer(tiers).alias("tier"), *cleaned.columns)
+        .where(F.col("tier").isNotNull())
+    )
 
 
 FUNNEL_STEPS = (
