@@ -14,7 +14,7 @@ from jobsight.config import new_version, output_root
 from jobsight.operators import cleaning, dashboard as D, enrich, normalize, quality, salary as S
 from jobsight.plans import derived
 from jobsight.sources.csv import write_csv
-from jobsight.sources.tables import table_sizes, write_table
+from jobsight.sources.tables import table_sizes, write_table, write_tables
 
 MODEL_COLUMNS = (
     "metadata_jobPostId",
@@ -132,19 +132,19 @@ def build_dashboard(postings: DataFrame, industry_map: DataFrame, root: str | No
     share = D.sector_share(links)
     counts = D.sector_status_counts(links, jobs)
     years = D.experience_year_counts(jobs)
-    out = {
-        "status_share": write_table(D.status_share(jobs), root, "status_share"),
-        "sector_category_list": write_table(D.sector_category_list(mapping), root, "sector_category_list"),
-        "category_listing": write_table(D.category_listing(mapping), root, "category_listing"),
-        "sector_share": write_table(share, root, "sector_share"),
-        "sector_status_report": write_table(
-            D.sector_status_report(share, D.sector_status_pivot(counts)), root, "sector_status_report"
-        ),
-        "experience_year_counts": write_table(years, root, "experience_year_counts"),
-        "band_sequence": write_table(D.band_sequence(years), root, "band_sequence"),
-        "key_metrics": write_table(D.key_metrics(jobs, mapping), root, "key_metrics"),
-    }
-    return out
+    return write_tables(
+        {
+            "status_share": D.status_share(jobs),
+            "sector_category_list": D.sector_category_list(mapping),
+            "category_listing": D.category_listing(mapping),
+            "sector_share": share,
+            "sector_status_report": D.sector_status_report(share, D.sector_status_pivot(counts)),
+            "experience_year_counts": years,
+            "band_sequence": D.band_sequence(years),
+            "key_metrics": D.key_metrics(jobs, mapping),
+        },
+        root,
+    )
 
 
 def model_export_frame(iqr: DataFrame, columns=MODEL_COLUMNS) -> DataFrame:
@@ -194,7 +194,7 @@ def salary_analysis(postings: DataFrame, industry_map: DataFrame, root: str | No
         "industry_experience_pivot": S.industry_experience_pivot(top_rows),
         "industry_insights": S.industry_insights(stats),
     }
-    out = {name: write_table(df, root, name) for name, df in reports.items()}
+    out = write_tables(reports, root)
     exported, report = export_model(iqr, root)
     out["model_export"] = exported
     out["model_export_report"] = report

@@ -66,6 +66,19 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     return out
 
 
+def write_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables concurrently (one Spark job each); returns them read back.
+
+    Small report tables each use only a few tasks, so submitting several jobs at once
+    keeps the cluster busy instead of running them one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(write_table, df, root, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_count, column_count) for named tables, one aggregate each."""
     parts = [
