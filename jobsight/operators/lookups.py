@@ -9,12 +9,23 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+_decisions: dict[tuple[int, int], bool] = {}
+
+
 def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast for a stored lookup table when it is proven small.
 
     The check reads at most ``max_rows + 1`` rows of the lookup (a stored table,
-    not a derived one), so it is cheap; a larger lookup is left to the planner.
+    not a derived one), so it is cheap; a larger lookup is left to the planner. The
+    answer is remembered per plan for the life of the process.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    try:
+        key = (df.semanticHash(), max_rows)
+    except Exception:
+        key = None
+    small = _decisions.get(key) if key is not None else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _decisions[key] = small
+    return F.broadcast(df) if small else df
