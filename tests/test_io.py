@@ -57,3 +57,16 @@ def test_write_table_versions_and_view(spark):
     write_table(spark.createDataFrame([(1,)], "x int"), root, "JobCategories")
     write_table(spark.createDataFrame([(2,), (3,)], "x int"), root, "JobCategories")
     assert spark.table("jobcategories").count() == 2
+
+
+def test_adhoc_sql_over_written_tables(spark, sf0001):
+    from jobsight.plans import pipelines
+    from jobsight.plans.derived import Inputs
+
+    root = tempfile.mkdtemp(prefix="tables-")
+    i = Inputs(spark, sf0001)
+    out = pipelines.dashboard_named_tables(i.postings, i.industry_map, root)
+    n = spark.sql("SELECT count(*) AS n FROM jobcategories").collect()[0]["n"]
+    assert n == out["JobCategories"].count()
+    assert spark.sql("SELECT * FROM categories").columns == ["Cat_ID", "Cat_Name", "Sector"]
+    assert spark.sql("SELECT count(*) FROM Jobs").collect()[0][0] == i.postings.count()
