@@ -36,3 +36,9 @@ def money_label(c: Column) -> Column:
 def count_label(c: Column) -> Column:
     """An integer count with thousands separators."""
     return F.when(c.isNotNull(), F.format_number(c.cast("double"), 0))
+
+
+def percent_label(share: Column, digits: int = 1) -> Column:
+    """A 0-1 share as a percentage label, e.g. 0.4375 -> '43.8%' (halves to even)."""
+    pct = round_half_even(share * 100.0, digits)
+    return F.when(share.isNotNull(), F.concat(F.format_number(pct, digits), F.lit("%")))
