@@ -28,3 +28,21 @@ def test_lookups_are_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     plan = _plan(salary.iqr_filter(spark, sf0001))
     assert "BroadcastExchange" in plan
+
+
+def test_category_parse_runs_once_per_row(spark, sf0001):
+    from jobsight.jobs import normalization
+
+    plan = _plan(normalization.explode_categories(spark, sf0001))
+    assert plan.count("parseJson") == 1
+
+
+def test_tier_pass_has_no_hash_shuffle_and_cleans_titles_once(spark, sf0001):
+    from jobsight.operators import cleaning as C
+    from jobsight.plans.derived import Inputs
+
+    i = Inputs(spark, sf0001)
+    plan = _plan(C.cleaned_tiers(i.postings, i.denied))
+    main = plan.split("BroadcastExchange")[0]  # the postings side, above the deny list
+    assert "hashpartitioning" not in main
+    assert main.count("regexp_replace(regexp_replace(title") == 1
