@@ -17,10 +17,10 @@ def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     one row per distinct non-null posting id.
     """
     i = Inputs(spark, data_dir)
-    latest = U.latest_events(i.updates)
     root = output_root(spark)
+    latest = write_table(U.latest_events(i.updates), root, "latest_status_events")
     write_table(U.apply_latest(i.postings, latest), root, "postings_current")
-    current, orphans = U.status_upsert(i.postings, i.updates)
+    current, orphans = U.status_upsert(i.postings, i.updates, latest)
     write_table(orphans, root, "orphan_updates")
     return current
 

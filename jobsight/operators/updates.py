@@ -34,15 +34,18 @@ def latest_events(updates: DataFrame) -> DataFrame:
     )
 
 
-def status_upsert(postings: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def status_upsert(
+    postings: DataFrame, updates: DataFrame, latest: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(current, orphans): one row per non-null posting id with its latest status, and
     the events naming no posting.
 
     A posting without events keeps one of its own rows' values; n_events is 0.
+    ``latest`` may pass an already computed (or stored) ``latest_events`` result.
     """
     ids = postings.where(F.col(JOB_ID).isNotNull())
     own = ids.groupBy(JOB_ID).agg(F.first(F.struct(*UPDATED_COLUMNS)).alias("_own"))
-    latest = latest_events(updates)
+    latest = latest if latest is not None else latest_events(updates)
     current = own.join(latest, own[JOB_ID] == latest["job_post_id"], "left").select(
         JOB_ID,
         *[
