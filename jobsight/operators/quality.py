@@ -268,13 +268,24 @@ def _type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def schema_narrowing(df: DataFrame, ratio: float = 0.5, keep_text=(CATEGORIES,), approx: bool = False) -> DataFrame:
+def schema_narrowing(
+    df: DataFrame,
+    ratio: float = 0.5,
+    keep_text=(CATEGORIES,),
+    approx: bool = False,
+    sample_fraction: float | None = None,
+    seed: int = 0,
+) -> DataFrame:
     """(column_name, source_type, distinct_ratio, target_type) from a whole-table profile.
 
     Text with distinct/rows < ``ratio`` becomes 'category' (except ``keep_text``),
     integers become 'int' when every value fits 32 bits, doubles become 'float'.
-    One aggregate computes every column's distinct count and range.
+    One aggregate computes every column's distinct count and range. With
+    ``sample_fraction`` the profile reads a seeded row sample instead; it is faster but
+    can miss values outside 32 bits, so whole-table profiling is the default.
     """
+    if sample_fraction is not None:
+        df = df.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(df.columns):
         dt = df.schema[c].dataType

@@ -69,3 +69,21 @@ def test_duplicate_rows_treat_nan_and_null_as_equal(spark):
     df = spark.createDataFrame(rows, "metadata_jobPostId string, categories string, average_salary double, status_id int")
     got = duplicate_rows(df).collect()[0]
     assert (got["n_rows"], got["n_duplicates"]) == (4, 2)
+
+
+def test_schema_narrowing_plan(spark):
+    from jobsight.operators.quality import schema_narrowing
+
+    # Made-up columns: a repetitive label, unique text, a wide integer and a double.
+    rows = [("a", f"t{i}", 3_000_000_000 if i == 0 else i, 1.5, '[]') for i in range(10)]
+    df = spark.createDataFrame(rows, "label string, text string, big bigint, x double, categories string")
+    plan = {r["column_name"]: (r["source_type"], r["target_type"]) for r in schema_narrowing(df).collect()}
+    assert plan == {
+        "label": ("string", "category"),
+        "text": ("string", "string"),
+        "big": ("bigint", "bigint"),
+        "x": ("double", "float"),
+        "categories": ("string", "string"),
+    }
+    sampled = schema_narrowing(df, sample_fraction=0.5, seed=1).collect()
+    assert len(sampled) == 5
