@@ -15,10 +15,16 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
     The rows are range-partitioned and sorted (a distributed sort); each sorted
     partition counts its rows, a running total over the per-partition counts (one row
     per partition) gives each partition's offset, and the offsets are broadcast back.
-    ``order`` should be a total order (unique keys) for the numbers to be reproducible.
+    The range exchange has an explicit partition count, which adaptive execution never
+    coalesces, so both readers of it see the same partition ids. ``order`` should be a
+    total order (unique keys) for the numbers to be reproducible.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
     )
     per_part = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition

@@ -87,3 +87,15 @@ def test_schema_narrowing_plan(spark):
     }
     sampled = schema_narrowing(df, sample_fraction=0.5, seed=1).collect()
     assert len(sampled) == 5
+
+
+def test_global_row_number_matches_a_sort(spark):
+    from jobsight.operators.ranking import global_row_number
+
+    # Made-up names in scrambled order, over several partitions.
+    names = [f"n{(i * 7919) % 1000:04d}" for i in range(1000)]
+    df = spark.createDataFrame([(n,) for n in names], "name string").repartition(7)
+    got = {r["name"]: r["rank"] for r in global_row_number(df, [F.col("name")], "rank").collect()}
+    assert got == {n: i + 1 for i, n in enumerate(sorted(names))}
+    desc = {r["name"]: r["rank"] for r in global_row_number(df, [F.col("name").desc()], "rank").collect()}
+    assert desc == {n: i + 1 for i, n in enumerate(sorted(names, reverse=True))}
