@@ -207,7 +207,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
         ids = table.column("id")
         return ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(), utf8(table.column("text"))
 
-    def send(table: pa.Table, pick) -> pa.Table:
+    def gather(table: pa.Table, pick) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         ids, valid, texts = known(table)
         hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for first, run in _runs(texts):
@@ -216,10 +216,12 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
             own = first + windows.text[at]
             hashes.append(values[valid[own]])
             owners.append(ids[own][valid[own]])
-        return _sent(table.column("chunk")[0].as_py(), *_extremes(np.concatenate(hashes), np.concatenate(owners)), buckets)
+        return table.column("chunk")[0].as_py(), *_extremes(np.concatenate(hashes), np.concatenate(owners))
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        return send(table, lambda windows: windows.anchors(words))
+        chunk, hashes, low, high = gather(table, lambda windows: windows.anchors(words))
+        # Whether several documents hold an anchor is all that counts, so the ids shrink to one bit.
+        return _sent(chunk, hashes, np.full(len(hashes), 2 * chunk), 2 * chunk + (low < high), buckets)
 
     def send_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
         repeated, _ = _answers(answers)
@@ -229,7 +231,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
             at = windows.around(at[_found(hashes, repeated)[0]], words)
             return at, windows.hashes(at, words)
 
-        return send(table, pick) if len(repeated) and len(table) else _SENT_NOTHING
+        return _sent(*gather(table, pick), buckets) if len(repeated) and len(table) else _SENT_NOTHING
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         repeated, low = _answers(answers)
