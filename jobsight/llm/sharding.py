@@ -109,11 +109,11 @@ def even_shards(sizes: list[int], shards: int) -> list[int]:
     if not rest:
         return list(range(own))
     low, high = max(-(-left // bins), rest[0]), left
-    step, placed = max(1, low // 4096), None
+    step, placed = 0, None
     while placed is None:  # widen from the ideal capacity until the rest fits
         high = min(low + step, left)
         placed = best_fit_decreasing(rest, high, bins)
-        step *= 2
+        step = 2 * step or max(1, low // 4096)
     while high - low > max(1, high // 100_000):
         middle = (low + high) // 2
         if tighter := best_fit_decreasing(rest, middle, bins):
