@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: A word is a run of characters other than space, tab, newline, vertical tab, form feed
 #: and carriage return. ``bytes.split()`` separates UTF-8 text in just this way.
@@ -18,7 +19,7 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``max_bytes`` of text, one row at least."""
-    lengths = [value or 0 for value in pa.compute.binary_length(batch.column(column)).to_pylist()]
+    lengths = [value or 0 for value in pc.binary_length(batch.column(column)).to_pylist()]
     start = size = 0
     for row, length in enumerate(lengths):
         if row > start and size + length > max_bytes:

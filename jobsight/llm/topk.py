@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -76,7 +77,7 @@ class PostingIndex:
 
 def _whole(column: pa.Array) -> np.ndarray:
     """Vectors times ``SCALE``, rounded down; shorter ones are filled up with zeros."""
-    lengths = pa.compute.list_value_length(column).to_numpy()
+    lengths = pc.list_value_length(column).to_numpy()
     flat = np.floor(SCALE * column.flatten().to_numpy().astype(np.float64)).astype(np.int64)
     out = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
     out[np.arange(out.shape[1]) < lengths[:, None]] = flat
