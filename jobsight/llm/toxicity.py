@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsight.llm.components import checkpointed
 from jobsight.llm.labels import HELD_OUT, fold, labelled_sample
 from jobsight.llm.text import utf8
 
@@ -25,7 +26,7 @@ TRAINING_ROWS = 20_000
 #: Words that separate toxic from other labelled documents best; the models' features.
 VOCABULARY = 128
 LEAST_DOCUMENTS = 3
-FOLDS = 5
+FOLDS = 3
 PENALTY = 0.1
 #: Seed words of each category, in the order of the chain. Labels only tell toxic from other
 #: documents; a toxic one belongs to the categories whose words it has.
@@ -50,22 +51,28 @@ class ChainModel:
     names: list[str]
     weights: list[np.ndarray]
 
-    def presence(self, texts: list[bytes]) -> np.ndarray:
-        """Which of the model's words each text has, with a constant last column."""
-        x = np.zeros((len(texts), len(self.columns) + 1))
-        x[:, -1] = 1
-        for row, text in zip(x, texts):
-            row[[self.columns[word] for word in self.columns.keys() & words_of(text)]] = 1
-        return x
-
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability of each category, a column for each name."""
-        x = self.presence(texts)
+        x = presence([found_in(self.columns, words_of(text)) for text in texts], len(self.columns))
         for weights in self.weights:
             x = np.column_stack((x, _probability(x, weights)))
         return x[:, len(self.columns) + 1 :]
 
 
+def found_in(columns: dict[bytes, int], words: set[bytes]) -> list[int]:
+    """Columns of the model's words that a text has."""
+    return [columns[word] for word in columns.keys() & words]
+
+
+def presence(found: list[list[int]], size: int) -> np.ndarray:
+    """A row of zeros and ones for each text, with a constant last column."""
+    x = np.zeros((len(found), size + 1))
+    x[:, -1] = 1
+    for row, own in zip(x, found):
+        row[own] = 1
+    return x
+
+
 def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
 
@@ -85,51 +92,71 @@ def _linear(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _vocabulary(words: list[set[bytes]], toxic: np.ndarray) -> list[bytes]:
-    """The words whose share among toxic documents stands out most, measured in deviations."""
-    inside = Counter(w for found, t in zip(words, toxic) if t for w in found)
-    everywhere = Counter(w for found in words for w in found)
-    share = toxic.mean() if len(toxic) else 0.0
+def fit(columns: dict[bytes, int], found: list[list[int]], belongs: np.ndarray, names: list[str]) -> ChainModel:
+    """Learn the chain from the model's words in each text and whether it belongs to each category.
 
-    def contrast(word: bytes) -> float:
-        n = everywhere[word]
-        return (inside[word] - n * share) / (n * share * (1 - share) + 1) ** 0.5
-
-    often = [w for w, n in inside.items() if n >= LEAST_DOCUMENTS]
-    return sorted(often, key=lambda w: (-contrast(w), w))[:VOCABULARY]
-
-
-def fit(texts: list[bytes], toxic: np.ndarray, categories: dict[str, tuple[str, ...]] = CATEGORIES) -> ChainModel:
-    """Learn the chain from texts and their labels (0 or 1). No rows give a model that says 0.5."""
-    words = [words_of(text) for text in texts]
-    model = ChainModel({w: i for i, w in enumerate(_vocabulary(words, toxic))}, [*categories, FINAL], [])
-    x = model.presence(texts)
-    part = np.arange(len(texts)) % FOLDS
-    for name in model.names:
-        seeds = {seed.encode() for seed in categories.get(name, ())}
-        y = toxic * np.array([not seeds or bool(found & seeds) for found in words], np.float64)
+    No texts give a model that says 0.5.
+    """
+    model = ChainModel(columns, names, [])
+    x = presence(found, len(columns))
+    part = np.arange(len(found)) % FOLDS
+    for y in belongs.T.astype(np.float64):
         model.weights.append(_linear(x, y))
-        unseen = np.zeros(len(texts))
+        unseen = np.zeros(len(found))
         for own in range(FOLDS):
             unseen[part == own] = _probability(x[part == own], _linear(x[part != own], y[part != own]))
         x = np.column_stack((x, unseen))
     return model
 
 
+def telling_words(sample: DataFrame) -> list[bytes]:
+    """The words whose share among toxic documents stands out most, measured in deviations.
+
+    Tasks count the documents of each word, Spark adds the counts up, and only the chosen words
+    reach the driver.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            every, toxic = Counter(), Counter()
+            for text, label in zip(utf8(batch.column("text")), batch.column("label").to_pylist()):
+                words = words_of(text) | {b""}  # the empty word counts all documents
+                every.update(words)
+                toxic.update(words if label else ())
+            columns = [pa.array(every, pa.binary()), pa.array(every.values()), pa.array([toxic[w] for w in every], pa.int64())]
+            yield pa.record_batch(columns, names=["word", "n", "n_toxic"])
+
+    counted = sample.mapInArrow(count, "word binary, n bigint, n_toxic bigint").groupBy("word")
+    words = checkpointed(counted.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where(f"n_toxic >= {LEAST_DOCUMENTS}"))
+    total = words.where(F.length("word") == 0).first()
+    if not total:
+        return []
+    share = total["n_toxic"] / total["n"]
+    contrast = (F.col("n_toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
+    best = words.where(F.length("word") > 0).orderBy(contrast.desc(), "word").limit(VOCABULARY)
+    return [bytes(row["word"]) for row in best.collect()]
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ChainModel:
     """Fit the chain on a bounded sample of labelled documents.
 
-    Of each sampled text only its distinct words reach the driver.
+    Of each sampled text only the telling words it has reach the driver.
     """
+    sample = labelled_sample(docs, labels, "toxic", rows).select("doc_id", "text", "label")
+    columns = {word: i for i, word in enumerate(telling_words(sample))}
+    seeds = [{seed.encode() for seed in words} for words in CATEGORIES.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([b" ".join(sorted(words_of(text))) for text in utf8(batch.column("text"))], pa.binary())
-            yield pa.record_batch([batch.column("doc_id"), found, batch.column("label")], names=["doc_id", "words", "y"])
-
-    sample = labelled_sample(docs, labels, "toxic", rows).select("doc_id", "text", "label")
-    found = sorted(sample.mapInArrow(run, "doc_id bigint, words binary, y int").collect())
-    return fit([bytes(r.words) for r in found], np.array([r.y for r in found], np.float64))
+            words = [words_of(text) for text in utf8(batch.column("text"))]
+            toxic = batch.column("label").to_pylist()
+            belongs = [[bool(t and own & found) for own in seeds] + [bool(t)] for t, found in zip(toxic, words)]
+            found = pa.array([found_in(columns, w) for w in words], pa.list_(pa.int32()))
+            yield pa.record_batch([batch.column("doc_id"), found, pa.array(belongs, pa.list_(pa.bool_()))], names=["doc_id", "found", "belongs"])
+
+    known = sorted(sample.mapInArrow(run, "doc_id bigint, found array<int>, belongs array<boolean>").collect())
+    names = [*CATEGORIES, FINAL]
+    return fit(columns, [r.found for r in known], np.array([r.belongs for r in known]).reshape(-1, len(names)), names)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

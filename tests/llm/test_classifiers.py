@@ -44,10 +44,11 @@ def test_additive_model_learns_an_interaction():
 
 
 def test_later_models_of_the_chain_see_earlier_ones():
-    texts = [b"you idiot", b"good day", b"fine words", b"what trash"] * 50
-    model = toxicity.fit(texts, np.array([1.0, 0, 0, 1] * 50))
-    assert [len(w) for w in model.weights] == [len(model.columns) + 1 + i for i in range(3)]
-    assert (model.score([b"an idiot", b"a fine day"])[:, -1] >= 0.5).tolist() == [True, False]
+    columns = {b"idiot": 0, b"trash": 1}
+    belongs = np.array([[True, True], [False, False], [False, True], [False, False]] * 50)
+    model = toxicity.fit(columns, [[0], [], [1], []] * 50, belongs, ["insult", "toxic"])
+    assert [len(w) for w in model.weights] == [3, 4]
+    assert (model.score([b"An IDIOT!", b"a fine day", b"trash"]) >= 0.5).tolist() == [[True, True], [False, False], [False, True]]
 
 
 def test_odd_rows(spark):
