@@ -6,7 +6,7 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.jobsight.outputDir"
 
@@ -26,8 +26,8 @@ def output_root(spark: SparkSession) -> str:
     """Root folder for written tables and stream state.
 
     ``spark.jobsight.outputDir`` wins; otherwise a ``jobsight`` folder under the
-    cluster's shared checkpoint folder, and failing that under the session's table
-    warehouse (``spark.sql.warehouse.dir``), which is shared storage on a cluster.
+    cluster's shared checkpoint folder. Raises ``ValueError`` when the session names
+    neither, because a folder of one machine would not do.
     """
     value = spark.conf.get(OUTPUT_DIR_KEY, None)
     if value:
@@ -35,7 +35,19 @@ def output_root(spark: SparkSession) -> str:
     cp = checkpoint_dir(spark)
     if cp:
         return cp.rstrip("/") + "/jobsight"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/jobsight"
+    raise ValueError(f"set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a folder that all executors share")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from the shared checkpoint folder.
+
+    For results that several branches of a query need: each then sees the same rows in the
+    same partitions, and a lost executor costs no more than reading them again.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_dir(df.sparkSession) or f"{output_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
 
 
 def new_version() -> str:

@@ -206,3 +206,13 @@ s AS (SELECT company_std, n, n / sum(n) OVER () AS share FROM c)
 SELECT company_std, CAST(n AS BIGINT) AS n, share,
        CAST(row_number() OVER (ORDER BY n DESC, company_std COLLATE "C") AS INTEGER) AS company_rank
 FROM s WHERE company_std IS NOT NULL"""
+
+
+def posting_month_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings per month and experience level."""
+    return D.posting_month_levels(Inputs(spark, data_dir).postings)
+
+
+def repost_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and applications per repost count and status."""
+    return D.repost_activity(Inputs(spark, data_dir).postings)

@@ -14,6 +14,7 @@ from jobsight.operators import enrich, outliers
 from jobsight.operators import salary as S
 from jobsight.plans import derived, pipelines
 from jobsight.plans.derived import Inputs
+from jobsight.sources.tables import read_table
 
 
 def _stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def _iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings without the unused columns, experience and salary as doubles."""
-    return enrich.prepare_jobs(Inputs(spark, data_dir).postings)
+    return enrich.prepare_jobs(read_table(spark, data_dir, "postings"))
 
 
 def experience_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched postings narrowed to compact export types."""
-    return enrich.downcast(enrich_jobs(spark, data_dir))
+    return enrich.downcast(enrich_jobs(spark, data_dir), Inputs(spark, data_dir).postings)
 
 
 def stage_union(spark: SparkSession, data_dir: str) -> DataFrame:

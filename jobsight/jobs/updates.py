@@ -47,3 +47,13 @@ SELECT job_post_id, arg_max_null(status_jobStatus, (event_time, update_id)) AS s
        arg_max_null(metadata_expiryDate, (event_time, update_id)) AS metadata_expiryDate,
        max(event_time) AS last_event_time, CAST(count(*) AS BIGINT) AS n_events
 FROM ev GROUP BY job_post_id"""
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of (previous status, new status) steps in the status feed."""
+    return U.status_transitions(Inputs(spark, data_dir).updates)
+
+
+def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each posting kept one status."""
+    return U.status_history(Inputs(spark, data_dir).updates)

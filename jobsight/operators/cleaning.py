@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from jobsight.functions.text import clean_text, is_blank, is_excluded_title, standardise_company
-from jobsight.operators.lookups import small_table
 from jobsight.schema import (
     CATEGORIES,
     COMPANY,
@@ -88,10 +87,9 @@ def experience_cap(df: DataFrame, cap: float = EXPERIENCE_CAP, col: str = EXPERI
 def id_denylist(df: DataFrame, denied: DataFrame, col: str = JOB_ID, denied_col: str = "job_post_id") -> DataFrame:
     """Rows whose id is not on the deny list; a null id is kept.
 
-    A left anti join against the distinct denied ids, broadcast when the list is
-    proven small. Null ids never match, so they are kept.
+    A left anti join against the distinct denied ids. Null ids never match, so they are kept.
     """
-    ids = small_table(denied.select(F.col(denied_col).alias("_denied_id")).where(F.col("_denied_id").isNotNull()).distinct())
+    ids = denied.select(F.col(denied_col).alias("_denied_id")).where(F.col("_denied_id").isNotNull()).distinct()
     return df.join(ids, F.col(col) == F.col("_denied_id"), "left_anti")
 
 
@@ -156,9 +154,9 @@ def cleaning_funnel(df: DataFrame, denied: DataFrame) -> DataFrame:
     """Rows remaining after each cleaning step, from one scan and one aggregate.
 
     Each row is given the number of consecutive steps it passes (the deny list as a
-    broadcast left join flag); a single aggregation counts rows per depth.
+    left join flag); a single aggregation counts rows per depth.
     """
-    ids = small_table(denied.select(F.col("job_post_id").alias("_denied_id")).where(F.col("_denied_id").isNotNull()).distinct())
+    ids = denied.select(F.col("job_post_id").alias("_denied_id")).where(F.col("_denied_id").isNotNull()).distinct()
     flagged = df.join(ids, F.col(JOB_ID) == F.col("_denied_id"), "left")
     s = F.col(SALARY_AVG)
     checks = [

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from jobsight.functions.experience import experience_band
+from jobsight.functions.experience import experience_band, experience_level, level_rank
 from jobsight.functions.text import standardise_company
 from jobsight.operators.ranking import combine_rows, global_row_number
 from jobsight.schema import EXPERIENCE, JOB_ID, STATUS, STATUSES
@@ -165,6 +165,39 @@ def company_postings(postings: DataFrame, company_col: str = "postedCompany_name
     """
     std = standardise_company(F.col(company_col))
     counts = postings.groupBy(std.alias("company_std")).agg(F.count(F.lit(1)).alias("n"))
-    shared = share_of_total(counts).where(F.col("company_std").isNotNull())
+    total = F.broadcast(postings.agg(F.count(F.lit(1)).cast("double").alias("_total")))  # one row
+    shared = counts.where(F.col("company_std").isNotNull()).join(total, F.lit(True)).withColumn("share", F.col("n") / F.col("_total"))
     ranked = global_row_number(shared, [F.col("n").desc(), F.col("company_std")], "company_rank")
     return ranked.select("company_std", "n", "share", "company_rank")
+
+
+def posting_month_levels(jobs: DataFrame, date_col: str = "metadata_newPostingDate") -> DataFrame:
+    """Rows per posting month and experience level, for a chart over time stacked by level.
+
+    A date that is null or no valid day written ``YYYY-MM-DD`` gives a null month.
+    """
+    d = F.col(date_col)
+    month = F.when(d.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & d.try_cast("date").isNotNull(), F.substring(d, 1, 7))
+    counts = jobs.groupBy(month.alias("month"), experience_level(F.col(EXPERIENCE)).alias("experience_level")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return counts.select("month", "experience_level", level_rank(F.col("experience_level")).alias("level_rank"), "n")
+
+
+def repost_activity(jobs: DataFrame) -> DataFrame:
+    """Views and applications per repost count and status: does reposting bring attention?
+
+    Sums and means leave out nulls; a figure without values, or a rate over no views, is null.
+    """
+    views, applications = F.col("metadata_totalNumberOfView"), F.col("metadata_totalNumberJobApplication")
+    return (
+        jobs.groupBy("metadata_repostCount", STATUS)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(views).alias("views"),
+            F.sum(applications).alias("applications"),
+            F.avg(views).alias("mean_views"),
+            F.avg(applications).alias("mean_applications"),
+        )
+        .withColumn("application_rate", F.try_divide("applications", "views"))
+    )

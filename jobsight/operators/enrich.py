@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.experience import experience_level
 from jobsight.functions.numeric import to_double
-from jobsight.operators.lookups import small_table
 from jobsight.operators.skew import spread_null_key
 from jobsight.schema import (
     DEFAULT_INDUSTRY,
@@ -27,7 +26,7 @@ def industry_mapping(
     Names missing from the lookup get ``default``. A ``sector`` column already on the
     dimension wins over the lookup.
     """
-    lookup = small_table(industry_map.select("category_name", F.col("industry").alias("_industry")))
+    lookup = industry_map.select("category_name", F.col("industry").alias("_industry"))
     joined = dimension.join(lookup, "category_name", "left")
     industry = F.coalesce(F.col("_industry"), F.lit(default))
     if "sector" in dimension.columns:
@@ -99,13 +98,23 @@ def enrich_jobs(
     )
 
 
-def downcast(df: DataFrame) -> DataFrame:
-    """Compact export types: years and salary to float, 32-bit counts where they fit."""
+COUNTS = ("metadata_totalNumberOfView", "metadata_totalNumberJobApplication")
+INT_RANGE = (-(1 << 31), (1 << 31) - 1)
+
+
+def downcast(df: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Compact export types: years and salary to float, counts to int.
+
+    A count column stays as it is if any of its values needs more than 32 bits. The ranges are
+    read from ``counted``, a table with the same counts that is cheaper to scan, or from ``df``.
+    """
     casts = {}
     for c in (EXPERIENCE, SALARY_AVG):
         if c in df.columns:
             casts[c] = F.when(~F.isnan(F.col(c)), F.col(c)).cast("float")
-    for c in ("metadata_totalNumberOfView", "metadata_totalNumberJobApplication"):
-        if c in df.columns:
-            casts[c] = F.col(c).try_cast("int")
+    counts = [c for c in COUNTS if c in df.columns]
+    if counts:
+        fits = lambda c: F.coalesce(F.min(c) >= INT_RANGE[0], F.lit(True)) & F.coalesce(F.max(c) <= INT_RANGE[1], F.lit(True))
+        narrow = (df if counted is None else counted).agg(*(fits(c).alias(c) for c in counts)).first()
+        casts |= {c: F.col(c).cast("int") for c in counts if narrow[c]}
     return df.withColumns(casts)

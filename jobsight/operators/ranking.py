@@ -8,19 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from jobsight.config import stored
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add a 1-based row number in ``order`` without moving all rows into one task.
 
-    The rows are range-partitioned and sorted (a distributed sort); each sorted
-    partition counts its rows, a running total over the per-partition counts (one row
-    per partition) gives each partition's offset, and the offsets are broadcast back.
-    The range exchange has an explicit partition count, which adaptive execution never
-    coalesces, so both readers of it see the same partition ids. ``order`` should be a
-    total order (unique keys) for the numbers to be reproducible.
+    The rows are sorted over many partitions and stored once with their partition and place,
+    so that the counts per partition and the rows they number can't drift apart. A running
+    total over the counts (one row per partition) gives each partition's offset. ``order``
+    should be a total order (unique keys) for the numbers to be reproducible.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (
+    sorted_rows = stored(
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())

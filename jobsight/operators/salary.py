@@ -58,15 +58,20 @@ def stage_rows(staged: DataFrame, stage: str) -> DataFrame:
 
 
 def salary_overview(stacked: DataFrame) -> DataFrame:
-    """Per stage: rows (null salaries included), mean, median, min and max salary."""
+    """Per stage: rows (null salaries included), mean, median, min and max salary.
+
+    A stage without rows has 0 rows and null figures.
+    """
     s = _salary()
-    return stacked.groupBy("stage").agg(
+    figures = stacked.groupBy("stage").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(s).alias("mean"),
         F.median(s).alias("median"),
         F.min(s).alias("min"),
         F.max(s).alias("max"),
     )
+    stages = stacked.sparkSession.createDataFrame([(stage,) for stage in STAGES], "stage string")
+    return stages.join(figures, "stage", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
 
 
 def _level_grid(spark, stages=STAGES) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from jobsight.operators.skew import spread_null_key
 from jobsight.schema import JOB_ID
@@ -75,3 +76,51 @@ def apply_latest(postings: DataFrame, latest: DataFrame) -> DataFrame:
         for c in postings.columns
     ]
     return j.select(*cols)
+
+
+def status_transitions(updates: DataFrame) -> DataFrame:
+    """How often postings go from one status to the next, by event time.
+
+    Re-delivered events count once; null is a status of its own. ``n_postings`` counts the
+    postings with at least one such step.
+    """
+    order = Window.partitionBy("job_post_id").orderBy("event_time", "update_id")
+    steps = distinct_events(updates).select(
+        "job_post_id",
+        F.lag(F.struct("status_jobStatus")).over(order).alias("before"),
+        F.col("status_jobStatus").alias("new_status"),
+    )
+    pairs = steps.where("before is not null").groupBy(
+        F.col("before.status_jobStatus").alias("previous_status"), "new_status", "job_post_id"
+    )
+    return (
+        pairs.agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("previous_status", "new_status")
+        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_postings"))
+    )
+
+
+def status_history(updates: DataFrame) -> DataFrame:
+    """Periods in which a posting kept one status, from the status feed.
+
+    Of events at the same time the one with the greatest ``update_id`` counts. The last period
+    of a posting is open: its ``valid_to`` is null.
+    """
+    events = (
+        distinct_events(updates)
+        .groupBy("job_post_id", "event_time")
+        .agg(F.max(F.struct("update_id", "status_jobStatus")).alias("last"))
+        .select("job_post_id", "event_time", F.col("last.status_jobStatus").alias("status_jobStatus"))
+    )
+    order = Window.partitionBy("job_post_id").orderBy("event_time")
+    before = F.lag(F.struct("status_jobStatus")).over(order)
+    changes = events.withColumn("before", before).where(
+        F.col("before").isNull() | ~F.col("before.status_jobStatus").eqNullSafe(F.col("status_jobStatus"))
+    )
+    return changes.select(
+        "job_post_id",
+        F.row_number().over(order).alias("period_no"),
+        "status_jobStatus",
+        F.col("event_time").alias("valid_from"),
+        F.lead("event_time").over(order).alias("valid_to"),
+    )

@@ -1,7 +1,8 @@
 """Derived tables shared by many reports, built lazily from the stored inputs.
 
-Each function takes DataFrames and returns a DataFrame, so one logical plan serves
-every report; Spark reuses identical shuffle stages inside a query.
+Each function takes DataFrames and returns a DataFrame. Reports that need both the category
+dimension and the links build them from one stored table of parsed links, so the JSON is
+parsed once.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsight.config import stored
 from jobsight.operators import dashboard, enrich, normalize, salary
-from jobsight.sources.tables import balance, read_postings, read_table
+from jobsight.sources.tables import read_postings, read_table
 
 
 @dataclass
@@ -29,7 +31,7 @@ class Inputs:
 
     @property
     def postings(self) -> DataFrame:
-        return self._get("postings", lambda: balance(read_postings(self.spark, self.data_dir)))
+        return self._get("postings", lambda: read_postings(self.spark, self.data_dir))
 
     @property
     def industry_map(self) -> DataFrame:
@@ -41,7 +43,7 @@ class Inputs:
 
     @property
     def updates(self) -> DataFrame:
-        return self._get("posting_updates", lambda: balance(read_table(self.spark, self.data_dir, "posting_updates")))
+        return self._get("posting_updates", lambda: read_table(self.spark, self.data_dir, "posting_updates"))
 
 
 def links(postings: DataFrame) -> DataFrame:
@@ -60,13 +62,19 @@ def mapping(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
     return enrich.industry_mapping(dimension(postings), industry_map)
 
 
+def mapped_links(postings: DataFrame, industry_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(bridge, mapped dimension) from one parse of the categories."""
+    named = stored(normalize.named_links(links(postings)))
+    return normalize.bridge_from_named(named), enrich.industry_mapping(normalize.dimension_from_named(named), industry_map)
+
+
 def linked(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
-    return enrich.link_industry(bridge(postings), mapping(postings, industry_map))
+    return enrich.link_industry(*mapped_links(postings, industry_map))
 
 
 def primary(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
-    m = mapping(postings, industry_map)
-    return enrich.primary_industry(enrich.link_industry(bridge(postings), m), m)
+    own, mapped = mapped_links(postings, industry_map)
+    return enrich.primary_industry(enrich.link_industry(own, mapped), mapped)
 
 
 def enriched(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
@@ -86,15 +94,14 @@ def industry_stats(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
 
 
 def sector_links(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
-    return dashboard.sector_links(bridge(postings), mapping(postings, industry_map))
+    return dashboard.sector_links(*mapped_links(postings, industry_map))
 
 
 def sector_status_counts(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
-    jobs = normalize.jobs_table(postings)
-    return dashboard.sector_status_counts(sector_links(postings, industry_map), jobs)
+    return dashboard.sector_status_counts(sector_links(postings, industry_map), normalize.jobs_table(postings))
 
 
 def sector_status_report(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
-    share = dashboard.sector_share(sector_links(postings, industry_map))
-    pivot = dashboard.sector_status_pivot(sector_status_counts(postings, industry_map))
-    return dashboard.sector_status_report(share, pivot)
+    own = sector_links(postings, industry_map)
+    counts = dashboard.sector_status_counts(own, normalize.jobs_table(postings))
+    return dashboard.sector_status_report(dashboard.sector_share(own), dashboard.sector_status_pivot(counts))

@@ -7,7 +7,7 @@ recompute the upstream plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.config import new_version, output_root
@@ -45,12 +45,12 @@ def clean_tiers(postings: DataFrame, denied: DataFrame, root: str | None = None)
     root = _root(postings, root)
     version = new_version()
     path = f"{root}/tables/cleaned_tiers/{version}"
-    cleaning.cleaned_tiers(postings, denied).write.partitionBy("tier").parquet(path)
-    spark = postings.sparkSession
-    tiers = spark.read.parquet(path)
-    out = {"cleaned_tiers": tiers.select("tier", *[c for c in tiers.columns if c != "tier"])}
+    tagged = cleaning.cleaned_tiers(postings, denied)
+    tagged.write.partitionBy("tier").parquet(path)
+    tiers = postings.sparkSession.read.schema(tagged.schema).parquet(path)  # a tier without rows has no folder
+    out = {"cleaned_tiers": tiers.select(*tagged.columns)}
     for t in ("a", "b", "c"):
-        out[f"tier_{t}"] = spark.read.schema(tiers.drop("tier").schema).parquet(f"{path}/tier={t}")
+        out[f"tier_{t}"] = out["cleaned_tiers"].where(F.col("tier") == t).drop("tier")
         out[f"tier_{t}"].createOrReplaceTempView(f"tier_{t}")
     out["checks"] = write_table(checks_report(postings), root, "input_checks")
     return out
@@ -106,28 +106,48 @@ def normalized_tables(postings: DataFrame, root: str | None = None) -> dict[str,
     }
 
 
-def dashboard_named_tables(postings: DataFrame, industry_map: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
-    """Write Jobs, Categories (with Sector) and JobCategories under the dashboard's names."""
+def with_sectors(dimension: DataFrame, sectors: DataFrame | None) -> DataFrame:
+    """Add the caller's ``sector`` of each ``category_name``, if a table of them is given."""
+    if sectors is None:
+        return dimension
+    named = sectors.groupBy("category_name").agg(F.min("sector").alias("sector"))
+    return dimension.join(named, "category_name", "left")
+
+
+def dashboard_named_tables(
+    postings: DataFrame, industry_map: DataFrame, root: str | None = None, sectors: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Write Jobs, Categories (with Sector) and JobCategories under the dashboard's names.
+
+    ``sectors`` (``category_name``, ``sector``) wins over the industry lookup. The views are
+    ``dashboard_Jobs``, ``dashboard_Categories`` and ``JobCategories``, so that they don't hide
+    those of ``normalized_tables``.
+    """
     root = _root(postings, root)
     jobs, dim, bridge = normalize_once(postings, root)
-    cats = enrich.industry_mapping(dim, industry_map).select(
+    cats = enrich.industry_mapping(with_sectors(dim, sectors), industry_map).select(
         F.col("category_id").alias("Cat_ID"), F.col("category_name").alias("Cat_Name"), F.col("industry").alias("Sector")
     )
     jc = bridge.select(F.col("job_id").alias("metadata_jobPostId"), F.col("category_id").alias("Cat_ID"))
     return {
-        "Jobs": write_table(jobs, root, "Jobs"),
-        "Categories": write_table(cats, root, "Categories"),
+        "Jobs": write_table(jobs, root, "Jobs", view="dashboard_Jobs"),
+        "Categories": write_table(cats, root, "Categories", view="dashboard_Categories"),
         "JobCategories": write_table(jc, root, "JobCategories"),
     }
 
 
-def build_dashboard(postings: DataFrame, industry_map: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
-    """Write every dashboard table; the normalised tables are written first and re-read."""
+def build_dashboard(
+    postings: DataFrame, industry_map: DataFrame, root: str | None = None, sectors: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Write every dashboard table; the normalised tables are written first and re-read.
+
+    ``sectors`` is as for ``dashboard_named_tables``.
+    """
     root = _root(postings, root)
     jobs, dim, bridge = normalize_once(postings, root)
-    jobs = write_table(jobs.select("metadata_jobPostId", "status_jobStatus", "minimumYearsExperience"), root, "dashboard_jobs")
+    jobs = write_table(jobs.select("metadata_jobPostId", "status_jobStatus", "minimumYearsExperience"), root, "dashboard_job_status")
     bridge = write_table(bridge, root, "dashboard_bridge")
-    mapping = write_table(enrich.industry_mapping(dim, industry_map), root, "dashboard_mapping")
+    mapping = write_table(enrich.industry_mapping(with_sectors(dim, sectors), industry_map), root, "dashboard_mapping")
     links = D.sector_links(bridge, mapping)
     share = D.sector_share(links)
     counts = D.sector_status_counts(links, jobs)
@@ -147,6 +167,26 @@ def build_dashboard(postings: DataFrame, industry_map: DataFrame, root: str | No
     )
 
 
+def csv_to_dashboard(
+    spark: SparkSession,
+    csv_path: str,
+    denied: DataFrame,
+    industry_map: DataFrame,
+    tier: str = "a",
+    sectors: DataFrame | None = None,
+    root: str | None = None,
+) -> dict[str, DataFrame]:
+    """From the portal's CSV export to the dashboard's tables, for one cleaned tier.
+
+    Checks the export, writes tiers a, b and c, normalises the chosen one and writes every
+    dashboard table from it. Returns the dashboard's tables.
+    """
+    exported = read_csv(spark, csv_path)
+    chosen = clean_tiers(exported, denied, root)[f"tier_{tier}"]
+    normalized_tables(chosen, root)
+    return build_dashboard(chosen, industry_map, root, sectors)
+
+
 def model_export_frame(iqr: DataFrame, columns=MODEL_COLUMNS) -> DataFrame:
     """The modelling columns present in ``iqr``, years and salary as single precision."""
     present = [c for c in columns if c in iqr.columns]
@@ -159,9 +199,9 @@ def export_model(iqr: DataFrame, root: str | None = None) -> tuple[DataFrame, Da
     frame = model_export_frame(iqr)
     path = f"{root}/exports/model_dataset/{new_version()}"
     write_csv(frame, path, bom=True)
-    back = read_csv(iqr.sparkSession, path, schema=frame.schema)
+    back = read_csv(iqr.sparkSession, path, schema=frame.schema, null_tokens=())
     report = back.agg(F.count(F.lit(1)).alias("rows_written")).withColumn("columns_written", F.lit(len(frame.columns)))
-    return back, report
+    return back, write_table(report, root, "model_export_report")
 
 
 def salary_analysis(postings: DataFrame, industry_map: DataFrame, root: str | None = None) -> dict[str, DataFrame]:

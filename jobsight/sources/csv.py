@@ -74,7 +74,7 @@ def read_csv(
     cols = []
     for name in raw.columns:
         c = F.col(f"`{name}`")
-        c = F.when(c == EMPTY_MARK, F.lit("")).when(~c.isin(tokens), c)
+        c = F.when(c == EMPTY_MARK, F.lit("")).when(~c.isin(tokens) if tokens else F.lit(True), c)
         dt = declared.get(name)
         if dt is not None and not isinstance(dt, T.StringType):
             c = c.try_cast(dt)

@@ -21,10 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def conform(df: DataFrame, schema=POSTINGS_SCHEMA) -> DataFrame:
-    """Cast the declared columns to their declared types; unknown columns pass through."""
+    """Cast the declared columns to their declared types; unknown columns pass through.
+
+    Text that its declared type can't hold becomes null.
+    """
     present = set(df.columns)
     casts = {
-        f.name: F.col(f.name).cast(f.dataType)
+        f.name: F.col(f.name).try_cast(f.dataType)
         for f in schema.fields
         if f.name in present and df.schema[f.name].dataType != f.dataType
     }
@@ -35,39 +38,39 @@ def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "postings"))
 
 
-def balance(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
+def write_table(df: DataFrame, root: str, name: str, view: str | None = None) -> DataFrame:
+    """Write ``df`` as the new version of table ``name`` under ``root``; returns it read back.
 
-    A table stored as a few large row groups scans in a few tasks, which then also run
-    every per-row expression (JSON parsing, regex cleaning). Such an input is small by
-    construction (few splits), so one round-robin exchange is cheap; a large input
-    already has at least as many splits as cores and is returned unchanged.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) plan the scan themselves
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
-
-
-def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` under ``root``.
-
-    Each write lands in its own version folder, so nothing earlier is deleted; the
-    session view ``name`` (case-insensitive) is re-pointed at the new version, which
-    replaces the earlier output for every later reader of the view. Returns the
-    written table read back.
+    Each write lands in its own version folder, so nothing earlier is deleted. From then on
+    ``read_written`` gives the new version in every session, and in this one also the view
+    ``view`` (by default ``name``), whatever the case of its letters.
     """
     path = f"{root}/tables/{name}/{new_version()}"
-    df.write.mode(mode).parquet(path)
+    df.write.parquet(path)
     out = df.sparkSession.read.parquet(path)
-    out.createOrReplaceTempView(name)
+    out.createOrReplaceTempView(view or name)
     return out
 
 
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The newest complete version under the folder of a written table or export.
+
+    Spark writes a version's ``_SUCCESS`` file last, so a version counts as a whole or not at
+    all. Raises ``FileNotFoundError`` if there is none.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/v=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    versions = sorted(mark.getPath().getParent().toString() for mark in found or [])
+    if not versions:
+        raise FileNotFoundError(folder)
+    return versions[-1]
+
+
+def read_written(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a table that ``write_table`` wrote, in this or another session."""
+    return spark.read.parquet(current_version(spark, f"{root}/tables/{name}"))
+
+
 def write_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4) -> dict[str, DataFrame]:
     """Write independent tables concurrently (one Spark job each); returns them read back.
 

@@ -62,8 +62,8 @@ def cleaned_tiers_stream(
     stream = file_stream(spark, source, POSTINGS_SCHEMA, max_files_per_trigger)
     tiers = cleaning.cleaned_tiers(stream, denied)
     drain(_start_files(tiers, paths.out("tiers"), paths.checkpoint("tiers"), partition_by=["tier"]))
-    out = spark.read.parquet(paths.out("tiers"))
-    return out.select("tier", *[c for c in out.columns if c != "tier"])
+    out = spark.read.schema(tiers.schema).parquet(paths.out("tiers"))
+    return out.select(*tiers.columns)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

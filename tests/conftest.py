@@ -6,16 +6,10 @@ import os
 import tempfile
 
 import pytest
+from helpers import data_root
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="jobsight-tests-")

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import duckdb
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 TABLES = ("postings", "posting_updates", "industry_map", "denied_postings")
 
 

@@ -9,7 +9,7 @@ import pytest
 from jobsight.jobs import normalization, salary
 from jobsight.operators import quality as Q
 from jobsight.plans.derived import Inputs
-from conftest import data_root
+from helpers import data_root
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

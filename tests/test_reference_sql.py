@@ -6,7 +6,7 @@ import pytest
 
 import helpers
 from jobsight.jobs import cleaning, dashboard, normalization, quality, salary, streams, updates
-from conftest import data_root
+from helpers import data_root
 
 MODULES = (dashboard, cleaning, quality, normalization, salary)
 CASES = sorted(
