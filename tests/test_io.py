@@ -69,4 +69,4 @@ def test_adhoc_sql_over_written_tables(spark, sf0001):
     n = spark.sql("SELECT count(*) AS n FROM jobcategories").collect()[0]["n"]
     assert n == out["JobCategories"].count()
     assert spark.sql("SELECT * FROM dashboard_categories").columns == ["Cat_ID", "Cat_Name", "Sector"]
-    assert spark.sql("SELECT count(*) FROM Jobs").collect()[0][0] == i.postings.count()
+    assert spark.sql("SELECT count(*) FROM dashboard_Jobs").collect()[0][0] == i.postings.count()
