@@ -30,6 +30,7 @@ class PostingIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
+        self.columns = np.ascontiguousarray(self.vectors.T)
         ranked = np.argsort(-self.vectors, axis=0, kind="stable").T
         positive, negative = (self.vectors > 0).sum(0), (self.vectors < 0).sum(0)
         self.positive = [rows[:n] for rows, n in zip(ranked, positive)]
@@ -51,14 +52,14 @@ class PostingIndex:
         else:
             scores, touched = np.zeros(len(self.ids), np.int64), np.zeros(len(self.ids), bool)
             for term, posting in zip(terms[:essential], postings):
-                scores[posting] += query[term] * self.vectors[posting, term]
+                scores[posting] += query[term] * self.columns[term][posting]
                 touched[posting] = True
             candidates = np.flatnonzero(touched & (scores + rest[essential] >= threshold))
             scores = scores[candidates]
         for i in range(essential, len(terms), 8):
             some = terms[i : i + 8]
-            gain = self.vectors[candidates][:, some] * query[some]
-            scores = scores + np.maximum(gain, 0).sum(1)
+            for term in some:
+                scores = scores + np.maximum(query[term] * self.columns[term][candidates], 0)
             keep = scores + rest[min(i + 8, len(terms))] >= threshold
             candidates, scores = candidates[keep], scores[keep]
         candidates = candidates[self.ids[candidates] != own]
