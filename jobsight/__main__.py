@@ -1,4 +1,9 @@
-"""Command line: ``python -m jobsight list`` or ``python -m jobsight run NAME DATA_DIR [--out PATH] [--show N]``."""
+"""Command line.
+
+``python -m jobsight list``
+``python -m jobsight run NAME DATA_DIR [--out PATH] [--show N]``
+``python -m jobsight import CSV DATA_DIR [--tier a|b|c]``
+"""
 
 from __future__ import annotations
 
@@ -9,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from jobsight.config import apply_cluster_settings
 from jobsight.jobs.catalog import jobs
+from jobsight.plans.derived import Inputs
+from jobsight.plans.pipelines import csv_to_dashboard
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -20,6 +27,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding postings.parquet, posting_updates.parquet, ...")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    load = sub.add_parser("import", help="clean a CSV export, normalise one tier and write its dashboard tables")
+    load.add_argument("csv", help="the export, a file or folder")
+    load.add_argument("data_dir", help="folder holding industry_map.parquet and denied_postings.parquet")
+    load.add_argument("--tier", choices=("a", "b", "c"), default="a")
     args = parser.parse_args(argv)
 
     catalog = jobs()
@@ -28,6 +39,13 @@ def main(argv: list[str] | None = None) -> int:
             doc = (catalog[name].__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
+    if args.command == "import":
+        spark = SparkSession.builder.appName("jobsight-import").getOrCreate()
+        apply_cluster_settings(spark)
+        inputs = Inputs(spark, args.data_dir)
+        written = csv_to_dashboard(spark, args.csv, inputs.denied, inputs.industry_map, args.tier)
+        written["sector_status_report"].show(truncate=False)
+        return 0
     if args.name not in catalog:
         parser.error(f"unknown job {args.name!r}; see 'list'")
     spark = SparkSession.builder.appName(f"jobsight-{args.name}").getOrCreate()

@@ -164,6 +164,13 @@ def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.export_model(_iqr(spark, data_dir))[0]
 
 
+def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimated monthly salary for every posting, learned from the credible ones."""
+    i = Inputs(spark, data_dir)
+    estimated = pipelines.salary_estimates(i.postings, i.industry_map)["salary_estimates"]
+    return estimated.select("metadata_jobPostId", "average_salary", "part", "estimated_salary")
+
+
 def salary_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole salary analysis, write its reports and export; return the export rows."""
     i = Inputs(spark, data_dir)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsight.config import output_root
+from jobsight.jobs.normalization import PRIMARY_INDUSTRY_SQL
 from jobsight.operators import updates as U
+from jobsight.plans import derived
 from jobsight.plans.derived import Inputs
 from jobsight.sources.tables import write_table
 
@@ -57,3 +59,25 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which each posting kept one status."""
     return U.status_history(Inputs(spark, data_dir).updates)
+
+
+def status_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings standing in each status at every month's end, per industry."""
+    i = Inputs(spark, data_dir)
+    return U.status_by_month_end(i.postings, i.updates, derived.primary(i.postings, i.industry_map))
+
+
+STATUS_BY_MONTH_END_SQL = f"""
+WITH months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(event_time)), date_trunc('month', max(event_time)), INTERVAL 1 MONTH)) AS m
+  FROM posting_updates
+),
+standing AS (
+  SELECT m, job_post_id, arg_max_null(status_jobStatus, (event_time, update_id)) AS status_jobStatus
+  FROM months JOIN posting_updates ON event_time < m + INTERVAL 1 MONTH
+  WHERE job_post_id IN (SELECT metadata_jobPostId FROM postings)
+  GROUP BY m, job_post_id
+)
+SELECT strftime(m, '%Y-%m') AS month, coalesce(industry, 'Unknown') AS industry, status_jobStatus, count(*) AS n
+FROM standing LEFT JOIN ({PRIMARY_INDUSTRY_SQL}) ON job_id = job_post_id
+GROUP BY ALL"""

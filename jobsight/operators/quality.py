@@ -6,6 +6,8 @@ aggregation), reshaped into long form with ``stack`` over the single result row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,18 +88,21 @@ def _distinct_input(df: DataFrame, c: str) -> Column:
 def distinct_counts(df: DataFrame, table_name: str, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """(table_name, column_name, n_distinct): distinct non-null, non-NaN values per column.
 
-    Exact counts run as one aggregate; ``approx`` uses HyperLogLog++ sketches, whose
-    memory per column is fixed whatever the table size.
+    Exact counts run as one aggregate per column, which reads only that column; several distinct
+    counts in one aggregate would copy every row once per column. ``approx`` uses HyperLogLog++
+    sketches in one pass, whose memory per column is fixed whatever the table size.
     """
-    if approx:
-        aggs = [F.approx_count_distinct(_distinct_input(df, c), rsd).alias(f"d{i}") for i, c in enumerate(df.columns)]
-    else:
-        aggs = [F.count_distinct(_distinct_input(df, c)).alias(f"d{i}") for i, c in enumerate(df.columns)]
-    row = df.agg(*aggs)
+    if not approx:
+        counts = [
+            df.agg(F.count_distinct(_distinct_input(df, c)).alias("n_distinct")).select(
+                F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), "n_distinct"
+            )
+            for c in df.columns
+        ]
+        return reduce(DataFrame.union, counts)
+    row = df.agg(*[F.approx_count_distinct(_distinct_input(df, c), rsd).alias(f"d{i}") for i, c in enumerate(df.columns)])
     items = [(_lit(table_name), _lit(c), f"d{i}") for i, c in enumerate(df.columns)]
-    return _stack(row, items, "table_name, column_name, n_distinct").select(
-        "table_name", "column_name", F.col("n_distinct").cast("bigint")
-    )
+    return _stack(row, items, "table_name, column_name, n_distinct")
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -280,38 +285,35 @@ def schema_narrowing(
 
     Text with distinct/rows < ``ratio`` becomes 'category' (except ``keep_text``),
     integers become 'int' when every value fits 32 bits, doubles become 'float'.
-    One aggregate computes every column's distinct count and range. With
+    The ranges come from one aggregate, the distinct counts from ``distinct_counts``. With
     ``sample_fraction`` the profile reads a seeded row sample instead; it is faster but
     can miss values outside 32 bits, so whole-table profiling is the default.
     """
     if sample_fraction is not None:
         df = df.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(df.columns):
-        dt = df.schema[c].dataType
-        d = _distinct_input(df, c)
-        aggs.append((F.approx_count_distinct(d) if approx else F.count_distinct(d)).alias(f"d{i}"))
-        if isinstance(dt, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            aggs.append(F.min(_q(c)).cast("bigint").alias(f"lo{i}"))
-            aggs.append(F.max(_q(c)).cast("bigint").alias(f"hi{i}"))
-    row = df.agg(*aggs)
     items = []
     for i, c in enumerate(df.columns):
         dt = df.schema[c].dataType
         name = _type_name(dt)
-        r = f"try_divide(cast(d{i} as double), cast(rows as double))"
-        if isinstance(dt, T.StringType):
-            tgt = "'string'" if c in keep_text else f"case when coalesce({r}, 0) < {ratio} then 'category' else 'string' end"
-        elif isinstance(dt, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            tgt = (
-                f"case when coalesce(lo{i} >= -2147483648 and hi{i} <= 2147483647, true) then 'int' else 'bigint' end"
-            )
-        elif isinstance(dt, _FLOATS):
-            tgt = "'float'"
-        else:
-            tgt = _lit(name)
-        items.append((_lit(c), _lit(name), f"coalesce({r}, 0d)", tgt))
-    return _stack(row, items, "column_name, source_type, distinct_ratio, target_type")
+        target = _lit("float" if isinstance(dt, _FLOATS) else name)
+        if isinstance(dt, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            aggs += [F.min(_q(c)).cast("bigint").alias(f"lo{i}"), F.max(_q(c)).cast("bigint").alias(f"hi{i}")]
+            target = f"if(coalesce(lo{i} >= -2147483648 and hi{i} <= 2147483647, true), 'int', 'bigint')"
+        may_repeat = isinstance(dt, T.StringType) and c not in keep_text
+        items.append((_lit(c), _lit(name), target, str(may_repeat).lower(), "rows"))
+    columns = _stack(df.agg(*aggs), items, "column_name, source_type, target_type, may_repeat, rows")
+    share = F.coalesce(F.try_divide(F.col("n_distinct").cast("double"), F.col("rows").cast("double")), F.lit(0.0))
+    return (
+        columns.join(distinct_counts(df, "", approx), "column_name")
+        .withColumn("distinct_ratio", share)
+        .select(
+            "column_name",
+            "source_type",
+            "distinct_ratio",
+            F.when(F.col("may_repeat") & (share < ratio), "category").otherwise(F.col("target_type")).alias("target_type"),
+        )
+    )
 
 
 NARROW_CASTS = {"category": "string", "string": "string", "int": "int", "bigint": "bigint", "float": "float", "boolean": "boolean"}

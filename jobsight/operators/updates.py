@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from jobsight.operators.skew import spread_null_key
-from jobsight.schema import JOB_ID
+from jobsight.schema import JOB_ID, UNKNOWN_INDUSTRY
 
 UPDATED_COLUMNS = ("status_jobStatus", "metadata_repostCount", "metadata_expiryDate")
 
@@ -124,3 +124,34 @@ def status_history(updates: DataFrame) -> DataFrame:
         F.col("event_time").alias("valid_from"),
         F.lead("event_time").over(order).alias("valid_to"),
     )
+
+
+def status_by_month_end(postings: DataFrame, updates: DataFrame, primary: DataFrame) -> DataFrame:
+    """(month, industry, status, n): postings standing in each status at every month's end.
+
+    A posting of ``postings`` has the status of its latest event so far, also in months without
+    one; before its first event it isn't counted. ``primary`` gives each posting's industry.
+
+    A posting adds one to its status in the month of an event and takes one off in the month of
+    the next. The running totals and the filled months are computed from the sums of these steps,
+    so no row is made per posting and month.
+    """
+    month = F.trunc("event_time", "month")
+    last = updates.groupBy("job_post_id", month.alias("month")).agg(
+        F.max(F.struct("event_time", "update_id", "status_jobStatus")).alias("last")
+    )
+    known = last.join(postings.select(F.col(JOB_ID).alias("job_post_id")), "job_post_id", "left_semi")
+    by_month = Window.partitionBy("job_post_id").orderBy("month")
+    stays = known.select("job_post_id", "month", "last.status_jobStatus", F.lead("month").over(by_month).alias("until"))
+    named = stays.join(primary.withColumnRenamed("job_id", "job_post_id"), "job_post_id", "left")
+    change = lambda at, step: F.struct(F.col(at).alias("month"), F.lit(step).alias("step"))
+    step = F.inline(F.array(change("month", 1), change("until", -1)))
+    group = ["industry", "status_jobStatus"]
+    steps = named.select(F.coalesce("industry", F.lit(UNKNOWN_INDUSTRY)).alias("industry"), "status_jobStatus", step)
+    steps = steps.where("month is not null").groupBy(*group, "month").agg(F.sum("step").alias("step"))
+    in_group = Window.partitionBy(*group).orderBy("month")
+    final_month = updates.agg(F.max(month)).scalar()
+    through = F.coalesce(F.add_months(F.lead("month").over(in_group), -1), final_month)
+    totals = steps.select(*group, "month", F.sum("step").over(in_group).alias("n"), through.alias("through"))
+    filled = totals.where("n > 0").select(F.explode(F.expr("sequence(month, through, interval 1 month)")).alias("month"), *group, "n")
+    return filled.withColumn("month", F.date_format("month", "yyyy-MM"))

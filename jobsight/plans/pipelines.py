@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.config import new_version, output_root
-from jobsight.operators import cleaning, dashboard as D, enrich, normalize, quality, salary as S
+from jobsight.operators import cleaning, dashboard as D, enrich, estimates, normalize, quality, salary as S
 from jobsight.plans import derived
 from jobsight.sources.csv import read_csv, write_csv
 from jobsight.sources.tables import table_sizes, write_table, write_tables
@@ -237,3 +237,19 @@ def salary_analysis(postings: DataFrame, industry_map: DataFrame, root: str | No
     out["model_export"] = exported
     out["model_export_report"] = report
     return out
+
+
+def salary_estimates(postings: DataFrame, industry_map: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
+    """Learn what postings pay and estimate a salary for each, also without a credible one.
+
+    Writes the model and its test error beside that of the experience levels' means.
+    """
+    root = _root(postings, root)
+    parted = estimates.with_parts(write_table(derived.staged(postings, industry_map), root, "salary_stages"))
+    model = write_table(estimates.fit(parted.where("part = 'train'")), root, "salary_model")
+    estimated = write_table(estimates.estimate(parted, model), root, "salary_estimates")
+    return {
+        "salary_estimates": estimated,
+        "salary_model": model,
+        "salary_model_error": write_table(estimates.estimate_errors(estimated), root, "salary_model_error"),
+    }

@@ -4,9 +4,9 @@ and status jobs.
 Every query keeps its progress in a checkpoint folder, so a stop and restart at any
 point resumes from the last committed batch. Append-only outputs use the file sink,
 which commits each batch exactly once. Upserted tables (links keeping the smallest
-position, latest status per posting) are written by ``foreachBatch`` as an append-only
-log of per-batch results whose merge rule (min or max) is idempotent, so a replayed
-batch changes nothing; readers merge the log on read.
+position, latest status per posting) are written by ``foreachBatch`` as a log of per-batch
+results whose merge rule (min or max) is idempotent, so a replayed batch changes nothing;
+readers merge the log, which is compacted after every few batches.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.config import output_root, source_token
-from jobsight.operators import cleaning, normalize
-from jobsight.operators.updates import UPDATED_COLUMNS
+from jobsight.config import output_root, source_token, stored
+from jobsight.operators import cleaning, dashboard, enrich, normalize
+from jobsight.operators.updates import UPDATED_COLUMNS, apply_latest
 from jobsight.schema import JOB_ID, POSTINGS_SCHEMA, UPDATES_SCHEMA
+from jobsight.sources.tables import write_table
+from jobsight.streaming.log import MergedLog
 from jobsight.streaming.sources import drain, ensure_state_store, file_stream
 
 
@@ -93,12 +95,13 @@ def normalize_stream(
     stream = file_stream(spark, source, POSTINGS_SCHEMA, max_files_per_trigger)
     drain(_start_files(normalize.jobs_table(stream), paths.out("jobs"), paths.checkpoint("jobs")))
 
-    links_path, cats_path = paths.out("link_log"), paths.out("categories")
+    log = MergedLog(spark, paths.out("link_log"), LINK_SCHEMA, read_link_log)
+    cats_path = paths.out("categories")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         links = normalize.explode_categories(batch).persist()
         try:
-            normalize.job_category_bridge(links).write.mode("append").parquet(links_path)
+            log.append(normalize.job_category_bridge(links), batch_id)
             seen = _read_or_empty(spark, cats_path, CATEGORY_SCHEMA)
             new = normalize.category_dimension(links).join(seen, ["category_id", "category_name"], "left_anti")
             new.write.mode("append").parquet(cats_path)
@@ -112,15 +115,16 @@ def normalize_stream(
         .start()
     )
     drain(q)
+    log.compact()
     return {
         "jobs": spark.read.parquet(paths.out("jobs")),
         "categories": _read_or_empty(spark, cats_path, CATEGORY_SCHEMA).distinct(),
-        "job_categories": read_link_log(_read_or_empty(spark, links_path, LINK_SCHEMA)),
+        "job_categories": log.read(),
     }
 
 
 def read_link_log(log: DataFrame) -> DataFrame:
-    """The current bridge from the link log: smallest position per (job_id, category_id)."""
+    """One row per link of the log: smallest position per (job_id, category_id)."""
     return log.groupBy("job_id", "category_id").agg(F.min("category_pos").alias("category_pos"))
 
 
@@ -169,28 +173,47 @@ def status_upsert_stream(
             F.count(F.lit(1)).alias("n_events"),
         )
     )
-    log_path = paths.out("state_log")
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(log_path)
-
+    log = MergedLog(spark, paths.out("state_log"), STATE_SCHEMA, read_status_log)
     q = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(append)
+        .foreachBatch(log.append)
         .option("checkpointLocation", paths.checkpoint("state"))
         .trigger(availableNow=True)
         .start()
     )
     drain(q)
-    return read_status_log(_read_or_empty(spark, log_path, STATE_SCHEMA))
-
-
-def read_status_log(log: DataFrame) -> DataFrame:
-    """The current state from the log: per posting the greatest event and count."""
-    cur = log.groupBy("job_post_id").agg(F.max("last").alias("last"), F.max("n_events").alias("n_events"))
-    return cur.select(
+    log.compact()
+    return log.read().select(
         "job_post_id",
         *[F.col(f"last.{c}").alias(c) for c in UPDATED_COLUMNS],
         F.col("last.event_time").alias("last_event_time"),
         "n_events",
     )
+
+
+def read_status_log(log: DataFrame) -> DataFrame:
+    """One row per posting of the log: the greatest event and count."""
+    return log.groupBy("job_post_id").agg(F.max("last").alias("last"), F.max("n_events").alias("n_events"))
+
+
+def live_sector_report(
+    spark: SparkSession,
+    postings_source: str,
+    updates_source: str,
+    industry_map: DataFrame,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The sector and status report over all postings and status events that have arrived.
+
+    Each call takes in what is new in both feeds and replaces the stored report, so a scheduler
+    that repeats it keeps the report current. A posting's status is that of its latest event,
+    whichever of the two came first; without events it is the posting's own.
+    """
+    root = root or output_root(spark)
+    tables = normalize_stream(spark, postings_source, root, max_files_per_trigger)
+    latest = status_upsert_stream(spark, updates_source, root, max_files_per_trigger)
+    jobs = apply_latest(tables["jobs"].select(JOB_ID, *UPDATED_COLUMNS), latest)
+    links = stored(dashboard.sector_links(tables["job_categories"], enrich.industry_mapping(tables["categories"], industry_map)))
+    pivot = dashboard.sector_status_pivot(dashboard.sector_status_counts(links, jobs))
+    return write_table(dashboard.sector_status_report(dashboard.sector_share(links), pivot), root, "live_sector_report")

@@ -48,6 +48,30 @@ def test_history(feed):
     ]
 
 
+def test_standing_at_month_ends(spark):
+    rows = [
+        (1, "A", datetime(2024, 1, 31, 23), "Open"),
+        (3, "A", datetime(2024, 4, 1), None),
+        (2, "A", datetime(2024, 4, 1), "Closed"),
+        (4, "B", datetime(2024, 3, 5), "Open"),
+        (5, "gone", datetime(2024, 5, 1), "Open"),
+    ]
+    feed = spark.createDataFrame(rows, "update_id bigint, job_post_id string, event_time timestamp, status_jobStatus string")
+    postings = spark.createDataFrame([("A",), ("A",), ("B",), ("C",), (None,)], "metadata_jobPostId string")
+    primary = spark.createDataFrame([("A", "Law")], "job_id string, industry string")
+    got = {tuple(r[c] for c in ("month", "industry", "status_jobStatus", "n")) for r in updates.status_by_month_end(postings, feed, primary).collect()}
+    assert got == {
+        ("2024-01", "Law", "Open", 1),
+        ("2024-02", "Law", "Open", 1),
+        ("2024-03", "Law", "Open", 1),
+        ("2024-04", "Law", None, 1),
+        ("2024-05", "Law", None, 1),
+        ("2024-03", "Unknown", "Open", 1),
+        ("2024-04", "Unknown", "Open", 1),
+        ("2024-05", "Unknown", "Open", 1),
+    }
+
+
 def test_months_by_level(spark):
     rows = [("2024-02-29", 1), ("2023-02-29", 1), ("2024-02-01", None), (None, 0), ("2024-2-1", 0)]
     df = spark.createDataFrame(rows, "metadata_newPostingDate string, minimumYearsExperience int")

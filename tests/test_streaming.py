@@ -1,15 +1,18 @@
 """Streaming jobs resume after a stop: results equal the batch jobs over all files."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobsight.operators import cleaning, normalize
-from jobsight.operators.updates import latest_events
+from jobsight.operators.updates import apply_latest, latest_events
 from jobsight.sources.tables import read_postings, read_table
+from jobsight.plans import derived
 from jobsight.streaming import jobs as S
+from jobsight.streaming.log import MergedLog
 
 
 def _multiset(df):
@@ -53,6 +56,8 @@ def test_streams_resume(spark, sf0001, landing):
     S.normalize_stream(spark, src_p, root, max_files_per_trigger=1)
     S.postings_stream_ingest(spark, src_p, root)
     S.status_upsert_stream(spark, src_u, root, max_files_per_trigger=1)
+    industry_map = read_table(spark, sf0001, "industry_map")
+    S.live_sector_report(spark, src_p, src_u, industry_map, root)
     _land(base, parts, "postings", pf[2:])
     _land(base, parts, "updates", uf[3:])
     for _ in range(2):  # a second run over the same files changes nothing
@@ -70,6 +75,29 @@ def test_streams_resume(spark, sf0001, landing):
         assert ingest["postings"].select("metadata_jobPostId").distinct().count() == ids
         assert ingest["null_id"].count() == postings.where(F.col("metadata_jobPostId").isNull()).count()
         assert _multiset(status) == _multiset(latest_events(updates))
+        current = apply_latest(postings, latest_events(updates))
+        live = S.live_sector_report(spark, src_p, src_u, industry_map, root)
+        assert _multiset(live) == _multiset(derived.sector_status_report(current, industry_map))
+
+
+def test_log_survives_a_stop_while_compacting(spark, tmp_path):
+    log = MergedLog(spark, str(tmp_path), S.LINK_SCHEMA, S.read_link_log)
+    assert log.read().count() == 0
+    for batch_id in range(3):
+        log.append(spark.createDataFrame([("A", 1, 5 - batch_id), (None, batch_id, 0)], S.LINK_SCHEMA), batch_id)
+    expected = {("A", 1, 3): 1, (None, 0, 0): 1, (None, 1, 0): 1, (None, 2, 0): 1}
+    # A version that was never completed, as a stopped run leaves it.
+    spark.createDataFrame([("B", 9, 9)], S.LINK_SCHEMA).write.parquet(f"{tmp_path}/compacted/v=000000000002-stopped")
+    os.remove(f"{tmp_path}/compacted/v=000000000002-stopped/_SUCCESS")
+    assert _multiset(log.read()) == expected
+    log.compact(after=4)
+    assert len(os.listdir(f"{tmp_path}/compacted")) == 1
+    log.compact(after=3)
+    assert _multiset(log.read()) == expected
+    plan = log.read()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[isnotnull\(batch_id#\d+L?\), \(batch_id#\d+L? > 2\)\]", plan)
+    log.append(spark.createDataFrame([("A", 1, 0)], S.LINK_SCHEMA), 3)
+    assert _multiset(log.read()) == {("A", 1, 0): 1, (None, 0, 0): 1, (None, 1, 0): 1, (None, 2, 0): 1}
 
 
 def test_ingest_keeps_whole_input_rows(spark, sf0001):

@@ -7,45 +7,10 @@ from jobsight.jobs import quality as quality_jobs
 from jobsight.operators import cleaning, dashboard, enrich, salary
 from jobsight.operators.ranking import global_row_number
 from jobsight.plans import pipelines
-from jobsight.schema import POSTINGS_SCHEMA
 from jobsight.sources.csv import write_csv
 from jobsight.sources.tables import read_written
 from pyspark.sql import functions as F
 
-GOOD = {
-    "metadata_jobPostId": "JOB-1",
-    "title": "Nurse",
-    "postedCompany_name": "Acme",
-    "categories": '[{"id": 3, "category": "Legal"}]',
-    "employmentTypes": "Permanent",
-    "status_jobStatus": "Open",
-    "minimumYearsExperience": 4,
-    "salary_minimum": 4000.0,
-    "salary_maximum": 6000.0,
-    "average_salary": 5000.0,
-}
-
-
-@pytest.fixture
-def postings(spark):
-    """Builds postings that are like GOOD but for the values given."""
-
-    def build(*rows):
-        full = [{f.name: None for f in POSTINGS_SCHEMA.fields} | GOOD | row for row in rows]
-        return spark.createDataFrame(full, POSTINGS_SCHEMA)
-
-    return build
-
-
-@pytest.fixture
-def denied(spark):
-    return spark.createDataFrame([("JOB-9",), ("JOB-9",), (None,)], "job_post_id string")
-
-
-@pytest.fixture
-def industries(spark):
-    return spark.createDataFrame([("Legal", "Law")], "category_name string, industry string")
-
 
 def ids(df):
     return sorted(r.metadata_jobPostId or "" for r in df.collect())
