@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.llm.components import checkpointed, connected_components
+from jobsight.config import stored
 from jobsight.llm.text import utf8
+from jobsight.operators.components import connected_components
 
 SEED = 42
 FANOUT = 8
@@ -199,7 +200,7 @@ def near_duplicate_groups(
     ``component_id`` unless another document of the same fingerprint names one. An empty
     table gives an empty table; other columns of ``docs`` are ignored.
     """
-    prints = checkpointed(fingerprints(docs, shingle, id_col, text_col))
+    prints = stored(fingerprints(docs, shingle, id_col, text_col))
     codes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     links = fingerprint_links(codes.where("node is not null"), distance)
     roots = connected_components(links)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.llm.components import checkpointed
+from jobsight.config import stored
 from jobsight.llm.labels import HELD_OUT, fold, labelled_sample
 from jobsight.llm.text import utf8
 
@@ -127,7 +127,7 @@ def telling_words(sample: DataFrame) -> list[bytes]:
             yield pa.record_batch(columns, names=["word", "n", "n_toxic"])
 
     counted = sample.mapInArrow(count, "word binary, n bigint, n_toxic bigint").groupBy("word")
-    words = checkpointed(counted.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where(f"n_toxic >= {LEAST_DOCUMENTS}"))
+    words = stored(counted.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where(f"n_toxic >= {LEAST_DOCUMENTS}"))
     total = words.where(F.length("word") == 0).first()
     if not total:
         return []
