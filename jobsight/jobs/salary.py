@@ -279,8 +279,8 @@ q AS (SELECT stage, experience_level, quantile_cont(x, 0.25) AS q1, quantile_con
       FROM v GROUP BY ALL),
 b AS (
   SELECT v.stage, v.experience_level, CAST(count(*) AS BIGINT) AS n, q.q1, q.median, q.q3,
-         min(x) FILTER (WHERE x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
-         max(x) FILTER (WHERE x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+         least(min(x) FILTER (WHERE x >= q.q1 - 1.5 * (q.q3 - q.q1)), q.q1) AS lower_whisker,
+         greatest(max(x) FILTER (WHERE x <= q.q3 + 1.5 * (q.q3 - q.q1)), q.q3) AS upper_whisker,
          CAST(count(*) FILTER (WHERE x < q.q1 - 1.5 * (q.q3 - q.q1) OR x > q.q3 + 1.5 * (q.q3 - q.q1)) AS BIGINT) AS n_outliers
   FROM v JOIN q USING (stage, experience_level) GROUP BY v.stage, v.experience_level, q.q1, q.median, q.q3
 )

@@ -100,7 +100,7 @@ def salary_box_stats(stacked: DataFrame) -> DataFrame:
     """Box-plot figures per (stage, level) over non-null salaries.
 
     Quartiles come from one aggregate; the whiskers (most extreme observations within
-    1.5 IQR of the box) and outlier counts from a second aggregate after a broadcast
+    1.5 IQR of the box, or the box's edge if they lie inside it) and outlier counts from a second aggregate after a broadcast
     of the at most 30 quartile rows.
     """
     s = _salary()
@@ -119,8 +119,8 @@ def salary_box_stats(stacked: DataFrame) -> DataFrame:
     x = F.col("_s")
     agg = j.groupBy("stage", LEVEL, "q1", "median", "q3").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.when(x >= F.col("_lo"), x)).alias("lower_whisker"),
-        F.max(F.when(x <= F.col("_hi"), x)).alias("upper_whisker"),
+        F.least(F.min(F.when(x >= F.col("_lo"), x)), "q1").alias("lower_whisker"),
+        F.greatest(F.max(F.when(x <= F.col("_hi"), x)), "q3").alias("upper_whisker"),
         F.count_if((x < F.col("_lo")) | (x > F.col("_hi"))).alias("n_outliers"),
     )
     w = Window.partitionBy("stage")  # over at most 30 aggregated rows

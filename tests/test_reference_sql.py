@@ -8,7 +8,7 @@ import helpers
 from jobsight.jobs import cleaning, dashboard, normalization, quality, salary, streams, updates
 from helpers import data_root
 
-MODULES = (dashboard, cleaning, quality, normalization, salary)
+MODULES = (dashboard, cleaning, quality, normalization, salary, updates)
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
     for m in MODULES
@@ -38,6 +38,7 @@ def test_stream_jobs_match_reference_sql(spark, sf001):
     helpers.assert_same(streams.cleaned_tiers_stream(spark, sf001), con, cleaning.CLEANED_TIERS_SQL)
     helpers.assert_same(streams.normalize_stream(spark, sf001), con, normalization.JOB_CATEGORY_BRIDGE_SQL)
     helpers.assert_same(streams.status_upsert_stream(spark, sf001), con, updates.STATUS_UPSERT_STREAM_SQL)
+    helpers.assert_same(streams.live_sector_report(spark, sf001), con, streams.LIVE_SECTOR_REPORT_SQL)
 
 
 def test_status_upsert_matches_reference_sql(spark, sf001):

@@ -112,6 +112,13 @@ def test_stage_reports(staged):
     assert {r.experience_level: r.spread for r in spread.collect()} == {"0-2 years": 2000.0, "3-5 years": 0.0}
 
 
+def test_whiskers_never_lie_inside_the_box(spark):
+    # The lower fence is 37.5, and the smallest value above it exceeds the first quartile.
+    values = spark.createDataFrame([(v,) for v in (0.0, 100.0, 100.0, 100.0, None)], "average_salary double")
+    box = salary.salary_box_stats(values.selectExpr("'iqr' stage", "'0-2 years' experience_level", "*")).first()
+    assert (box.n, box.q1, box.q3, box.lower_whisker, box.upper_whisker, box.n_outliers) == (4, 75.0, 100.0, 75.0, 100.0, 1)
+
+
 def test_industry_reports(staged):
     iqr = salary.stage_rows(staged, "iqr")
     stats = salary.industry_salary_stats(iqr, min_rows=1)
