@@ -6,19 +6,21 @@ Upper nodes hold the shared part, and the differences that two nodes accumulate
 down rule out whole groups at once.
 
 Two fingerprints that differ in at most ``d`` bits agree in one of ``d + 1`` blocks of bits.
-Spark deals the fingerprints out by block value, one index is built for each group, and each
-group returns a tree of links instead of all its pairs.
+Spark deals the fingerprints out by the hash of a block's bits, one index is built for each
+group, and each group returns a tree of links instead of all its pairs. Groups that are too
+large for one index are split by the bits of further blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from functools import reduce
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.config import stored
@@ -27,8 +29,10 @@ from jobsight.operators.components import connected_components
 
 SEED = 42
 FANOUT = 8
-#: Fingerprints that one index holds on average, as long as a block has enough values.
+#: Fingerprints that one index holds on average.
 INDEX_ROWS = 4096
+#: A group of this many times the average is dealt out again.
+CROWDED = 8
 #: Pairs of index nodes that are compared at a time; bounds the memory of a task.
 PAIRS_AT_ONCE = 1 << 15
 
@@ -150,32 +154,43 @@ class GrayIndex:
         return linked
 
 
-def _blocks(distance: int) -> list[tuple[int, int]]:
-    """First bit and width of ``distance + 1`` blocks that cover the 64 bits."""
-    edges = [64 * i // (distance + 1) for i in range(distance + 2)]
-    return [(low, high - low) for low, high in zip(edges, edges[1:])]
+def bit_patterns(distance: int, fixed: int) -> list[int]:
+    """Masks of 64 bits such that codes within ``distance`` bits agree under one of them.
+
+    The bits are cut into ``distance + fixed`` blocks; each mask holds ``fixed`` of them.
+    """
+    count = distance + fixed
+    edges = [64 * i // count for i in range(count + 1)]
+    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [sum(some) for some in combinations(blocks, fixed)]
 
 
-def _block_key(code: Column, block: tuple[int, int], bits: int) -> Column:
-    low, width = block
-    width = min(bits, width)
-    return F.shiftrightunsigned(code, low).bitwiseAND((1 << width) - 1)
+def _dealt(codes: DataFrame, distance: int, fixed: int) -> DataFrame:
+    """Every code once for each bit pattern, with the group that it belongs to there."""
+    groups = codes.count() // INDEX_ROWS + 1
+    signed = np.array(bit_patterns(distance, fixed), np.uint64).view(np.int64).tolist()
+    keys = F.array(
+        *(
+            F.struct(
+                F.lit(i).alias("pattern"),
+                F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("bigint"))), F.lit(groups)).alias("part"),
+            )
+            for i, mask in enumerate(signed)
+        )
+    )
+    return codes.select("node", "fingerprint", F.explode(keys).alias("key")).select("node", "fingerprint", "key.*")
 
 
 def fingerprint_links(codes: DataFrame, distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all nodes whose codes differ in ``distance`` bits or fewer.
 
     ``codes`` has distinct ``fingerprint`` values, each with its ``node``. The links form a
-    tree within each group, so there are at most ``distance + 1`` for each code.
+    tree within each group, so there are fewer than one for each code and bit pattern.
+
+    Where very many codes agree under a pattern, as those of filled-in forms do, their group
+    is not searched as it is. Its codes are dealt out again under patterns of more bits, until
+    no group is crowded.
     """
-    rows = codes.count()
-    bits = max(0, (rows // INDEX_ROWS).bit_length())
-    keys = F.array(
-        *(
-            F.struct(F.lit(i).alias("block"), _block_key(F.col("fingerprint"), block, bits).alias("value"))
-            for i, block in enumerate(_blocks(distance))
-        )
-    )
 
     def link(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_numpy()
@@ -183,8 +198,16 @@ def fingerprint_links(codes: DataFrame, distance: int) -> DataFrame:
         tied = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"a": nodes[tied], "b": nodes[roots[tied]]})
 
-    dealt = codes.select("node", "fingerprint", F.explode(keys).alias("key")).select("node", "fingerprint", "key.*")
-    return dealt.groupBy("block", "value").applyInArrow(link, "a bigint, b bigint")
+    key, found = ["pattern", "part"], []
+    for fixed in range(1, max(1, 64 - distance) + 1):
+        dealt = _dealt(codes, distance, fixed)
+        crowded = stored(dealt.groupBy(key).count().where(F.col("count") > CROWDED * INDEX_ROWS).select(key))
+        if crowded.isEmpty():
+            break
+        found.append(dealt.join(crowded, key, "left_anti").groupBy(key).applyInArrow(link, "a bigint, b bigint"))
+        codes = stored(dealt.join(crowded, key, "left_semi").select("node", "fingerprint").distinct())
+    found.append(dealt.groupBy(key).applyInArrow(link, "a bigint, b bigint"))
+    return reduce(DataFrame.union, found)
 
 
 def near_duplicate_groups(
@@ -201,7 +224,7 @@ def near_duplicate_groups(
     table gives an empty table; other columns of ``docs`` are ignored.
     """
     prints = stored(fingerprints(docs, shingle, id_col, text_col))
-    codes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    codes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     links = fingerprint_links(codes.where("node is not null"), distance)
     roots = connected_components(links)
     groups = codes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))

@@ -61,6 +61,32 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     assert [r.component_id for r in got] == grouped(codes, 3).tolist()
 
 
+@pytest.mark.parametrize("fixed", [1, 2, 3])
+def test_near_codes_agree_under_a_bit_pattern(fixed):
+    rng = random.Random(fixed)
+    masks = simhash.bit_patterns(3, fixed)
+    for _ in range(300):
+        differing = sum(1 << bit for bit in rng.sample(range(64), 3))
+        assert any(differing & mask == 0 for mask in masks)
+
+
+def test_crowded_groups_are_split_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "INDEX_ROWS", 16)
+    dealt = []
+    deal = simhash._dealt
+    monkeypatch.setattr(simhash, "_dealt", lambda *args: dealt.append(args[2]) or deal(*args))
+    rng = np.random.default_rng(2)
+    codes = np.repeat(rng.integers(0, 1 << 48, 300, dtype=np.uint64), 3)  # all agree in their upper 16 bits
+    for _ in range(3):
+        codes = codes ^ (np.uint64(1) << rng.integers(0, 48, len(codes), dtype=np.uint64))
+    codes = np.unique(codes)
+    rows = list(enumerate(codes.view(np.int64).tolist()))
+    links = simhash.fingerprint_links(spark.createDataFrame(rows, "node bigint, fingerprint bigint"), 3)
+    roots = {r.node: r.root for r in connected_components(links).collect()}
+    assert [roots.get(i, i) for i in range(len(codes))] == grouped(codes, 3).tolist()
+    assert len(dealt) > 1
+
+
 def test_odd_rows(spark):
     text = words(0, 80)
     rows = [(4, None), (3, ""), (7, text), (7, text), (9, text), (None, "alone"), (None, text)]
