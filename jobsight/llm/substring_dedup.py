@@ -198,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
     """
     chunks = -(-docs.count() // CHUNK_ROWS) or 1
     buckets = -(-chunks // 4)
-    chunk = F.pmod(F.xxhash64(F.col(id_col)), F.lit(chunks)).cast("int")
+    chunk = F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int")  # rows without an id spread too
     rows = docs.select(
         chunk.alias("chunk"), F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.struct("*").alias("row")
     )
