@@ -5,12 +5,15 @@ Each takes the session and the folder that holds ``documents.parquet`` and the o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.llm import (
     chat,
+    exact_dedup,
+    filter_audit,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     sentencepiece_codec,
@@ -100,3 +103,42 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The most repetitive run of every document, and digests of its runs and of what they leave.
+
+    The run with the greatest length in periods comes first; ties go to the earlier start, then to
+    the smaller period.
+    """
+
+    def stronger(a: Column, b: Column) -> Column:
+        more = b.length * a.period - a.length * b.period
+        return F.when(more != 0, F.signum(more)).when(a.start != b.start, F.signum(a.start - b.start)).otherwise(F.signum(a.period - b.period)).cast("int")
+
+    line = lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    lines = F.array_join(F.transform("runs", line), "")
+    found = periodic_runs.periodic_runs(docs).withColumn("top", F.get(F.array_sort("runs", stronger), F.lit(0)))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each language, in every order."""
+    failures = filter_audit.document_failures(_table(spark, data_dir, "documents"))
+    return filter_audit.audit(failures, _table(spark, data_dir, "labels"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts that every document belongs to, with the digest of its text."""
+    docs = _table(spark, data_dir, "documents")
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
+    return exact_dedup.duplicate_groups(docs).join(docs.select("doc_id", digest.alias("text_sha256")), "doc_id")
