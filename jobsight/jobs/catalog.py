@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsight.jobs import cleaning, dashboard, normalization, quality, salary, streams, updates
+from jobsight.jobs import cleaning, dashboard, employers, normalization, quality, salary, streams, updates
 
-MODULES = (cleaning, dashboard, normalization, quality, salary, streams, updates)
+MODULES = (cleaning, dashboard, employers, normalization, quality, salary, streams, updates)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.functions.experience import experience_band as band
-
-from jobsight.jobs.reference_sql import MAPPING_CTE, clean_sql
+from jobsight.functions.experience import experience_level
+from jobsight.jobs.normalization import PRIMARY_INDUSTRY_SQL
+from jobsight.jobs.reference_sql import LEVEL_SQL, MAPPING_CTE, clean_sql
 from jobsight.operators import dashboard as D
-from jobsight.operators import normalize
+from jobsight.operators import enrich, normalize
 from jobsight.plans import derived
 from jobsight.plans.derived import Inputs
 from jobsight.plans.pipelines import build_dashboard
@@ -216,3 +217,26 @@ def posting_month_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def repost_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and applications per repost count and status."""
     return D.repost_activity(Inputs(spark, data_dir).postings)
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings, attention and pay for every combination of the dashboard's filters, with subtotals."""
+    i = Inputs(spark, data_dir)
+    levelled = i.postings.withColumn("experience_level", experience_level(F.col("minimumYearsExperience")))
+    named = enrich.with_industry(levelled.drop("categories"), derived.primary(i.postings, i.industry_map))
+    return D.dashboard_cube(named.withColumnRenamed("industry_category", "industry"))
+
+
+DASHBOARD_CUBE_SQL = f"""
+WITH rows AS (
+  SELECT coalesce(industry, 'Unknown') AS industry, experience_level, status_jobStatus, employmentTypes,
+         metadata_totalNumberOfView AS v, metadata_totalNumberJobApplication AS a, CASE WHEN NOT isnan(average_salary) THEN average_salary END AS s
+  FROM (SELECT *, CAST(minimumYearsExperience AS DOUBLE) AS y, {LEVEL_SQL} AS experience_level FROM postings)
+  LEFT JOIN ({PRIMARY_INDUSTRY_SQL}) ON job_id = metadata_jobPostId
+)
+SELECT concat_ws(',', CASE WHEN grouping(industry) = 0 THEN 'industry' END, CASE WHEN grouping(experience_level) = 0 THEN 'experience_level' END,
+                 CASE WHEN grouping(status_jobStatus) = 0 THEN 'status_jobStatus' END,
+                 CASE WHEN grouping(employmentTypes) = 0 THEN 'employmentTypes' END) AS grouped_by,
+       industry, experience_level, status_jobStatus, employmentTypes, count(*) AS n, CAST(sum(v) AS BIGINT) AS views,
+       CAST(sum(a) AS BIGINT) AS applications, median(s) AS median_salary
+FROM rows GROUP BY CUBE (industry, experience_level, status_jobStatus, employmentTypes)"""

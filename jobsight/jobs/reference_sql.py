@@ -149,3 +149,8 @@ def missing_sql(col: str, kind: str) -> str:
 
 def distinct_value_sql(col: str, kind: str) -> str:
     return f"CASE WHEN NOT isnan({col}) THEN {col} END" if kind == "d" else col
+
+# Experience level of ``y`` years.
+LEVEL_SQL = """CASE WHEN y IS NULL OR isnan(y) OR y <= -1 THEN 'Unknown' WHEN y <= 0 THEN 'No experience'
+  WHEN y <= 2 THEN '0-2 years' WHEN y <= 5 THEN '3-5 years' WHEN y <= 8 THEN '6-8 years' WHEN y <= 10 THEN '9-10 years'
+  WHEN y <= 15 THEN '11-15 years' WHEN y <= 20 THEN '16-20 years' WHEN y <= 30 THEN '21-30 years' ELSE '30+ years' END"""

@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.functions.experience import level_rank
-from jobsight.jobs.reference_sql import MAPPING_CTE
-from jobsight.operators import enrich, outliers
+from jobsight.jobs.reference_sql import LEVEL_SQL, MAPPING_CTE, clean_sql
+from jobsight.operators import enrich, outliers, pay
 from jobsight.operators import salary as S
 from jobsight.plans import derived, pipelines
 from jobsight.plans.derived import Inputs
 from jobsight.sources.tables import read_table
 
 
-def _stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
-    return derived.staged(i.postings, i.industry_map)
+def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged postings for the reports that need no industries."""
+    return derived.staged_levels(Inputs(spark, data_dir).postings)
 
 
 def _iqr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stage_rows(_stages(spark, data_dir), "iqr")
+    i = Inputs(spark, data_dir)
+    return derived.stage(i.postings, i.industry_map, "iqr")
 
 
 def prepare_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def prepare_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experience_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting's experience level and its rank."""
-    p = enrich.with_experience_level(enrich.prepare_jobs(Inputs(spark, data_dir).postings))
+    p = enrich.levelled_jobs(Inputs(spark, data_dir).postings)
     return p.select(
         "metadata_jobPostId", "minimumYearsExperience", "experience_level", level_rank(F.col("experience_level")).alias("level_rank")
     )
@@ -50,19 +51,25 @@ def realistic_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.realistic_salary(enrich_jobs(spark, data_dir))
 
 
+def _filtered(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    realistic = outliers.realistic_salary(enrich.levelled_jobs(i.postings))
+    return enrich.with_industry(outliers.iqr_filter(realistic, approx=approx), derived.primary(i.postings, i.industry_map))
+
+
 def iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realistic postings within their level's IQR fences."""
-    return outliers.iqr_filter(realistic_salary(spark, data_dir))
+    return _filtered(spark, data_dir)
 
 
 def approx_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IQR filter with fences from approximate quartiles (fixed-size sketches)."""
-    return outliers.iqr_filter(realistic_salary(spark, data_dir), approx=True)
+    return _filtered(spark, data_dir, approx=True)
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of salary per level over the realistic stage; n is exact."""
-    r = realistic_salary(spark, data_dir)
+    r = outliers.realistic_salary(enrich.levelled_jobs(Inputs(spark, data_dir).postings))
     s = F.when(~F.isnan("average_salary"), F.col("average_salary"))
     q = F.percentile_approx(s, [0.25, 0.5, 0.75], 10_000)
     return (
@@ -80,42 +87,43 @@ def downcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the three stages, labelled by stage."""
-    return S.stage_union(_stages(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return S.stage_union(derived.staged(i.postings, i.industry_map))
 
 
 def salary_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and salary mean, median, min and max per stage."""
-    return S.salary_overview(S.stage_union(_stages(spark, data_dir)))
+    return S.salary_overview(S.stage_union(_levels(spark, data_dir)))
 
 
 def salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary count, mean, median and std per stage and each of the ten levels."""
-    return S.salary_by_experience(S.stage_union(_stages(spark, data_dir)))
+    return S.salary_by_experience(S.stage_union(_levels(spark, data_dir)))
 
 
 def salary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures per stage and level."""
-    return S.salary_box_stats(S.stage_union(_stages(spark, data_dir)))
+    return S.salary_box_stats(S.stage_union(_levels(spark, data_dir)))
 
 
 def stage_mean_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean salary per stage and level."""
-    return S.stage_mean_salary(S.stage_union(_stages(spark, data_dir)))
+    return S.stage_mean_salary(S.stage_union(_levels(spark, data_dir)))
 
 
 def retention_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per level, the percentage of original postings that reach the IQR stage."""
-    return S.retention_by_experience(_stages(spark, data_dir))
+    return S.retention_by_experience(_levels(spark, data_dir))
 
 
 def salary_range_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary spread per level after outlier removal."""
-    return S.salary_range_by_experience(_iqr(spark, data_dir))
+    return S.salary_range_by_experience(S.stage_rows(_levels(spark, data_dir), "iqr"))
 
 
 def experience_salary_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of experience and salary after outlier removal."""
-    return S.experience_salary_corr(_iqr(spark, data_dir))
+    return S.experience_salary_corr(S.stage_rows(_levels(spark, data_dir), "iqr"))
 
 
 def industry_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,16 +179,22 @@ def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated.select("metadata_jobPostId", "average_salary", "part", "estimated_salary")
 
 
+def salary_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting's salary as a monthly amount, with the unit it was entered in."""
+    return pay.salary_units(enrich.levelled_jobs(Inputs(spark, data_dir).postings))
+
+
+def title_term_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What words and two-word phrases in titles pay, and how far above others of the same level."""
+    return pay.title_term_salaries(S.stage_rows(_levels(spark, data_dir), "iqr"))
+
+
 def salary_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole salary analysis, write its reports and export; return the export rows."""
     i = Inputs(spark, data_dir)
     return pipelines.salary_analysis(i.postings, i.industry_map)["model_export"]
 
 
-_LEVEL = """CASE WHEN y IS NULL OR isnan(y) OR y <= -1 THEN 'Unknown' WHEN y <= 0 THEN 'No experience'
-  WHEN y <= 2 THEN '0-2 years' WHEN y <= 5 THEN '3-5 years' WHEN y <= 8 THEN '6-8 years' WHEN y <= 10 THEN '9-10 years'
-  WHEN y <= 15 THEN '11-15 years' WHEN y <= 20 THEN '16-20 years' WHEN y <= 30 THEN '21-30 years' ELSE '30+ years' END"""
-
 _LEVELS = ("No experience", "0-2 years", "3-5 years", "6-8 years", "9-10 years", "11-15 years", "16-20 years",
            "21-30 years", "30+ years", "Unknown")
 
@@ -201,7 +215,7 @@ prepared AS (
   FROM postings
 ),
 original AS (
-  SELECT pr.*, (SELECT {_LEVEL} FROM (SELECT pr.minimumYearsExperience AS y)) AS experience_level,
+  SELECT pr.*, (SELECT {LEVEL_SQL} FROM (SELECT pr.minimumYearsExperience AS y)) AS experience_level,
          coalesce(pi.industry, 'Unknown') AS industry_category
   FROM prepared pr LEFT JOIN prim pi ON pr.metadata_jobPostId = pi.job_id
 ),
@@ -342,3 +356,29 @@ SELECT metadata_jobPostId, title, postedCompany_name, CAST(minimumYearsExperienc
 FROM iqr"""
 
 SALARY_ANALYSIS_SQL = MODEL_EXPORT_SQL
+
+SALARY_UNITS_SQL = _W + """,
+typical AS (SELECT experience_level, median(average_salary) AS t FROM realistic GROUP BY ALL),
+readings AS (
+  SELECT o.row, unit, place, amount, greatest(amount, t) / least(amount, t) AS ratio
+  FROM (SELECT *, row_number() OVER () AS row FROM original) o LEFT JOIN typical USING (experience_level),
+       LATERAL (VALUES ('month', 1, average_salary), ('year', 2, average_salary / 12), ('hour', 3, average_salary * 44 * 52 / 12)) r(unit, place, amount)
+  WHERE amount BETWEEN 1000 AND 50000
+)
+SELECT metadata_jobPostId, experience_level, average_salary, unit AS salary_unit, amount AS monthly_salary
+FROM (SELECT *, row_number() OVER () AS row FROM original)
+LEFT JOIN (SELECT DISTINCT ON (row) * FROM readings ORDER BY row, ratio, place) USING (row)"""
+
+TITLE_TERM_SALARIES_SQL = _W + f""",
+typical AS (SELECT experience_level, median(average_salary) AS t FROM iqr GROUP BY ALL),
+titles AS (
+  SELECT average_salary AS s, average_salary / t AS above,
+         list_filter(string_split(replace(lower({clean_sql('title')}), '.', ' '), ' '), lambda w: w <> '') AS words
+  FROM iqr JOIN typical USING (experience_level)
+),
+terms AS (
+  SELECT s, above, unnest(list_distinct(words || list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1]))) AS term
+  FROM titles
+)
+SELECT term, count(*) AS n, avg(s) AS mean_salary, median(s) AS median_salary, avg(above) - 1 AS premium
+FROM terms GROUP BY term HAVING count(*) >= 10"""

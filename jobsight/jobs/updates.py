@@ -81,3 +81,29 @@ standing AS (
 SELECT strftime(m, '%Y-%m') AS month, coalesce(industry, 'Unknown') AS industry, status_jobStatus, count(*) AS n
 FROM standing LEFT JOIN ({PRIMARY_INDUSTRY_SQL}) ON job_id = job_post_id
 GROUP BY ALL"""
+
+
+def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry, the share of postings still open after each number of days."""
+    i = Inputs(spark, data_dir)
+    return U.time_to_close(i.updates, derived.primary(i.postings, i.industry_map))
+
+
+TIME_TO_CLOSE_SQL = f"""
+WITH events AS (
+  SELECT *, lag(status_jobStatus) OVER (PARTITION BY job_post_id ORDER BY event_time, update_id) AS before,
+         min(CASE WHEN status_jobStatus = 'Closed' THEN event_time END) OVER (
+           PARTITION BY job_post_id ORDER BY event_time, update_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS closed_at
+  FROM (SELECT DISTINCT ON (update_id) * FROM posting_updates WHERE status_jobStatus IN ('Open', 'Re-open', 'Closed'))
+),
+spells AS (
+  SELECT coalesce(industry, 'Unknown') AS industry, closed_at IS NOT NULL AS ended,
+         CAST(floor(epoch_us(coalesce(closed_at, (SELECT max(event_time) FROM posting_updates)) - event_time) / 86400000000) AS INTEGER) AS days
+  FROM events LEFT JOIN ({PRIMARY_INDUSTRY_SQL}) ON job_id = job_post_id
+  WHERE status_jobStatus <> 'Closed' AND (before IS NULL OR before = 'Closed')
+),
+counts AS (
+  SELECT a.industry, a.days, (SELECT count(*) FROM spells b WHERE b.industry = a.industry AND b.days >= a.days) AS at_risk, count(*) AS closed
+  FROM spells a WHERE ended GROUP BY a.industry, a.days
+)
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY industry ORDER BY days) AS open_share FROM counts"""

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from jobsight.functions.experience import experience_band, experience_level, level_rank
 from jobsight.functions.text import standardise_company
 from jobsight.operators.ranking import combine_rows, global_row_number
-from jobsight.schema import EXPERIENCE, JOB_ID, STATUS, STATUSES
+from jobsight.schema import EMPLOYMENT, EXPERIENCE, JOB_ID, SALARY_AVG, STATUS, STATUSES
 
 
 def share_of_total(counts: DataFrame, n: str = "n", name: str = "share", scale: float = 1.0) -> DataFrame:
@@ -201,3 +201,33 @@ def repost_activity(jobs: DataFrame) -> DataFrame:
         )
         .withColumn("application_rate", F.try_divide("applications", "views"))
     )
+
+
+#: What the dashboard's filters select by, in the order in which subtotals name them.
+CUBE_ATTRIBUTES = ("industry", "experience_level", STATUS, EMPLOYMENT)
+
+
+def dashboard_cube(jobs: DataFrame) -> DataFrame:
+    """Postings, attention and median salary for every combination of filters, with all subtotals.
+
+    ``jobs`` has ``CUBE_ATTRIBUTES``, the two counts and the salary. ``grouped_by`` names the
+    attributes a row is about, joined by commas; the others are null. A null in a named attribute is
+    a value of its own.
+
+    Rows are first added up for each combination and salary, so that what is repeated for the 16
+    groupings is far smaller than the postings.
+    """
+    views, applications = "metadata_totalNumberOfView", "metadata_totalNumberJobApplication"
+    salary = F.when(~F.isnan(SALARY_AVG), F.col(SALARY_AVG)).alias("salary")
+    summed = jobs.groupBy(*CUBE_ATTRIBUTES, salary).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(views).alias("views"), F.sum(applications).alias("applications")
+    )
+    named = F.array_join(F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in CUBE_ATTRIBUTES))), ",")
+    cube = summed.cube(*CUBE_ATTRIBUTES).agg(
+        named.alias("grouped_by"),
+        F.sum("rows").alias("n"),
+        F.sum("views").alias("views"),
+        F.sum("applications").alias("applications"),
+        F.percentile("salary", 0.5, F.col("rows")).alias("median_salary"),
+    )
+    return cube.select("grouped_by", *CUBE_ATTRIBUTES, "n", "views", "applications", "median_salary")

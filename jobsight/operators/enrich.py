@@ -80,22 +80,27 @@ def with_experience_level(df: DataFrame, years: str = EXPERIENCE) -> DataFrame:
     return df.withColumn("experience_level", F.lit("Unknown"))
 
 
-def enrich_jobs(
-    postings: DataFrame, primary: DataFrame, job_id: str = JOB_ID, unknown: str = UNKNOWN_INDUSTRY
-) -> DataFrame:
-    """One row per postings row: numeric experience and salary, level and primary industry.
+def levelled_jobs(postings: DataFrame) -> DataFrame:
+    """Every postings row with numeric experience and salary and its experience level."""
+    return with_experience_level(prepare_jobs(postings))
+
+
+def with_industry(jobs: DataFrame, primary: DataFrame, job_id: str = JOB_ID, unknown: str = UNKNOWN_INDUSTRY) -> DataFrame:
+    """Add each row's primary industry as ``industry_category``.
 
     A posting with no parsed category or a null id gets ``unknown``. The join is on
     the job id: null ids are spread over many tasks by a never-matching key, and a
     heavily repeated id is split by adaptive skew-join handling.
     """
-    prepared = with_experience_level(prepare_jobs(postings))
-    keyed = prepared.withColumn("_jk", spread_null_key(F.col(job_id), *[F.col(f"`{c}`") for c in prepared.columns]))
+    keyed = jobs.withColumn("_jk", spread_null_key(F.col(job_id), *[F.col(f"`{c}`") for c in jobs.columns]))
     right = primary.select(F.col("job_id").alias("_jk"), F.col("industry").alias("industry_category"))
     joined = keyed.join(right, "_jk", "left").drop("_jk")
-    return joined.withColumn(
-        "industry_category", F.coalesce(F.col("industry_category"), F.lit(unknown))
-    )
+    return joined.withColumn("industry_category", F.coalesce(F.col("industry_category"), F.lit(unknown)))
+
+
+def enrich_jobs(postings: DataFrame, primary: DataFrame) -> DataFrame:
+    """One row per postings row: numeric experience and salary, level and primary industry."""
+    return with_industry(levelled_jobs(postings), primary)
 
 
 COUNTS = ("metadata_totalNumberOfView", "metadata_totalNumberJobApplication")

@@ -155,3 +155,33 @@ def status_by_month_end(postings: DataFrame, updates: DataFrame, primary: DataFr
     totals = steps.select(*group, "month", F.sum("step").over(in_group).alias("n"), through.alias("through"))
     filled = totals.where("n > 0").select(F.explode(F.expr("sequence(month, through, interval 1 month)")).alias("month"), *group, "n")
     return filled.withColumn("month", F.date_format("month", "yyyy-MM"))
+
+
+def time_to_close(updates: DataFrame, primary: DataFrame) -> DataFrame:
+    """Per industry, the share of postings still open after each number of days (Kaplan-Meier).
+
+    A posting is open from an Open or Re-open event until its next Closed one; it can be open
+    several times. Periods that haven't ended count as open up to the feed's latest event, so they
+    lower no share but belong to those at risk. Returns a row for each ``industry`` and number of
+    whole ``days`` after which a period ended; ``primary`` gives each posting's industry.
+
+    Only the counts per industry and day, as many as the feed has days, are put in order.
+    """
+    events = distinct_events(updates).where(F.col("status_jobStatus").isin("Open", "Re-open", "Closed"))
+    order = Window.partitionBy("job_post_id").orderBy("event_time", "update_id")
+    is_open = F.col("status_jobStatus") != "Closed"
+    changes = events.select("job_post_id", "event_time", "update_id", is_open.alias("is_open")).withColumn("before", F.lag("is_open").over(order))
+    changes = changes.where("before is null or before <> is_open").withColumn("closed_at", F.lead("event_time").over(order))
+
+    now = updates.agg(F.max("event_time")).scalar()
+    seconds = F.timestamp_diff("SECOND", F.col("event_time"), F.coalesce("closed_at", now))
+    days = F.floor(seconds / 86_400).cast("int")
+    spells = changes.where("is_open").select("job_post_id", days.alias("days"), F.col("closed_at").isNotNull().alias("ended"))
+    named = spells.join(primary.withColumnRenamed("job_id", "job_post_id"), "job_post_id", "left")
+    counts = named.groupBy(F.coalesce("industry", F.lit(UNKNOWN_INDUSTRY)).alias("industry"), "days").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("ended").alias("closed")
+    )
+    by_days = Window.partitionBy("industry").orderBy("days")
+    longer = F.sum("n").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    at_risk = counts.select("industry", "days", longer.alias("at_risk"), "closed").where("closed > 0")
+    return at_risk.withColumn("open_share", F.product(1 - F.col("closed") / F.col("at_risk")).over(by_days))

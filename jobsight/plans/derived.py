@@ -81,12 +81,19 @@ def enriched(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
     return enrich.enrich_jobs(postings, primary(postings, industry_map))
 
 
-def staged(postings: DataFrame, industry_map: DataFrame, approx: bool = False) -> DataFrame:
-    return salary.with_stages(enriched(postings, industry_map), approx=approx)
+def staged_levels(postings: DataFrame) -> DataFrame:
+    """Every posting with its level and analysis stages; categories aren't read."""
+    return salary.with_stages(enrich.levelled_jobs(postings))
+
+
+def staged(postings: DataFrame, industry_map: DataFrame) -> DataFrame:
+    """``staged_levels`` with industries, which are joined once the stages are known."""
+    return enrich.with_industry(staged_levels(postings), primary(postings, industry_map))
 
 
 def stage(postings: DataFrame, industry_map: DataFrame, name: str) -> DataFrame:
-    return salary.stage_rows(staged(postings, industry_map), name)
+    """The rows of one analysis stage with their industries."""
+    return enrich.with_industry(salary.stage_rows(staged_levels(postings), name), primary(postings, industry_map))
 
 
 def industry_stats(postings: DataFrame, industry_map: DataFrame) -> DataFrame:

@@ -46,3 +46,13 @@ def test_tier_pass_has_no_hash_shuffle_and_cleans_titles_once(spark, sf0001):
     main = plan.split("BroadcastExchange")[0]  # the postings side, above the deny list
     assert "hashpartitioning" not in main
     assert main.count("regexp_replace(regexp_replace(title") == 1
+
+
+def test_salary_reports_without_industries_leave_categories_alone(spark, sf0001):
+    spark.sparkContext.setJobGroup("reports by level", "built, not run")
+    reports = [fn(spark, sf0001) for fn in (salary.salary_box_stats, salary.salary_by_experience, salary.experience_salary_corr)]
+    # Reading a table's schema is one job a table; nothing else runs before the result is asked for.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("reports by level")) <= len(reports)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for report in reports:
+        assert "categories" not in _plan(report)

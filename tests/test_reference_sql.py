@@ -5,10 +5,10 @@ import os
 import pytest
 
 import helpers
-from jobsight.jobs import cleaning, dashboard, normalization, quality, salary, streams, updates
+from jobsight.jobs import cleaning, dashboard, employers, normalization, quality, salary, streams, updates
 from helpers import data_root
 
-MODULES = (dashboard, cleaning, quality, normalization, salary, updates)
+MODULES = (dashboard, cleaning, employers, quality, normalization, salary, updates)
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
     for m in MODULES

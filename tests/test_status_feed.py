@@ -88,3 +88,17 @@ def test_repost_activity(spark):
         (1, None): (1, 0, 0, 0.0, 0.0, None),
         (None, "Open"): (1, None, None, None, None, None),
     }
+
+
+def test_time_to_close_counts_open_periods_as_at_risk(spark):
+    day = lambda d, hour=0: datetime(2024, 1, d, hour)
+    rows = [
+        (1, "a", day(1), "Open"), (2, "a", day(3), "Closed"), (3, "a", day(5), "Re-open"),  # 2 days, then open for 16
+        (4, "b", day(1), "Open"), (5, "b", day(2), "Open"), (6, "b", day(5, 23), "Closed"), (7, "b", day(9), "Closed"),  # 4 days
+        (8, "c", day(2), "Closed"), (9, "c", day(3), None), (10, "c", day(10), "Open"), (11, "c", day(12), "Closed"),  # 2 days
+        (11, "c", day(12), "Closed"), (12, "d", day(20), "Open"), (13, "d", day(21), "Archived"),  # open for a day
+    ]
+    feed = spark.createDataFrame(rows, "update_id bigint, job_post_id string, event_time timestamp, status_jobStatus string")
+    primary = spark.createDataFrame([("a", "Law"), ("b", "Law"), ("c", "Law")], "job_id string, industry string")
+    got = sorted(tuple(r) for r in updates.time_to_close(feed, primary).collect())
+    assert got == [("Law", 2, 4, 2, 0.5), ("Law", 4, 2, 1, 0.25)]
