@@ -183,7 +183,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose texts score ``least`` or more, with all their columns."""
+    """The rows of ``docs`` whose texts score ``least`` or more, with all their columns.
+
+    Null and empty texts are scored as empty, repeated rows and null ids like any others. An empty
+    table gives an empty table.
+    """
     model = train(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

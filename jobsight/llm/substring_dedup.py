@@ -12,7 +12,10 @@ over, so the search runs in two steps:
 
 Documents are dealt into chunks. A chunk sends each distinct hash once, packed into one
 binary value for each hash bucket, so a passage shared by very many documents stays small.
-Hashes have 64 bits and a window must match in its anchor and as a whole.
+
+Rolling hashes find the candidates. They have 64 bits, and some different texts share them, so a
+second hash of another kind is taken of each candidate's words. Only windows that agree in both,
+128 bits together, count as equal.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +42,8 @@ DIFFERENCE_COVERS = {
     21: (0, 1, 4, 14, 16),
     31: (0, 1, 3, 8, 12, 18),
 }
-CHUNK_ROWS = 2048
+#: Text that a chunk holds on average.
+CHUNK_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _BASE = 0x9E3779B97F4A7C15
@@ -65,8 +70,8 @@ class WordWindows:
 
     def __init__(self, texts: list[list[bytes]]):
         self.counts = np.array([len(t) for t in texts], np.int64)
-        joined = b" ".join(b" ".join(t) for t in texts if t) + b" "
-        data = np.frombuffer(joined, np.uint8)
+        self.joined = memoryview(b" ".join(b" ".join(t) for t in texts if t) + b" ")
+        data = np.frombuffer(self.joined, np.uint8)
         self.ends = np.flatnonzero(data == 32)[: self.counts.sum()]
         self.starts = np.concatenate(([0], self.ends[:-1] + 1)) if len(self.ends) else self.ends
         powers, self.inverse = _powers(1 << max(20, len(data).bit_length()))
@@ -82,6 +87,11 @@ class WordWindows:
         start, end = self.starts[at], self.ends[at + words - 1]
         return (self.sums[end] - self.sums[start]) * self.inverse[start]
 
+    def checks(self, at: np.ndarray, words: int) -> np.ndarray:
+        """A second, independent hash of the same windows, taken of each one's bytes."""
+        spans = zip(self.starts[at].tolist(), self.ends[at + words - 1].tolist())
+        return np.fromiter((xxhash.xxh3_64_intdigest(self.joined[a:b]) for a, b in spans), np.uint64, len(at))
+
     def anchors(self, words: int) -> tuple[np.ndarray, np.ndarray]:
         """Word indexes and hashes of the anchors of windows of ``words`` words."""
         period, cover = cover_for(words)
@@ -111,73 +121,103 @@ def _runs(texts: list[bytes]) -> Iterator[tuple[int, list[list[bytes]]]]:
         yield first, run
 
 
-def _extremes(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes with the smallest and the largest id of each."""
-    order = np.lexsort((ids, hashes))
-    hashes, ids = hashes[order], ids[order]
-    new = np.concatenate(([True], hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, bool)
-    last = np.concatenate((new[1:], [True])) if len(hashes) else new
-    return hashes[new], ids[new], ids[last]
+def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal keys together, and where in it each group starts."""
+    order = np.lexsort(keys[::-1])
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order[1:]] != key[order[:-1]]
+    return order, np.flatnonzero(new)
 
 
-def _sent(chunk: int, hashes: np.ndarray, low: np.ndarray, high: np.ndarray, buckets: int) -> pa.Table:
-    """One row for each bucket with the chunk's hashes there, packed."""
-    bucket = ((hashes >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    full = np.flatnonzero(edges[1:] > edges[:-1])
-    parts = [order[edges[b] : edges[b + 1]] for b in full]
-    packed = [[values[p].tobytes() for p in parts] for values in (hashes, low, high)]
-    return pa.table(
-        [pa.array(full, pa.int32()), pa.array([chunk] * len(full), pa.int32()), *(pa.array(x, pa.binary()) for x in packed)],
-        names=["bucket", "chunk", "hashes", "low", "high"],
-    )
+def _extremes(keys: list[np.ndarray], ids: np.ndarray) -> list[np.ndarray]:
+    """Distinct keys with the smallest and the largest id of each."""
+    order, starts = _groups(*keys)
+    if not len(starts):
+        return [*keys, ids, ids]
+    own = ids[order]
+    return [*(key[order[starts]] for key in keys), np.minimum.reduceat(own, starts), np.maximum.reduceat(own, starts)]
+
 
+#: What is sent of each distinct window: its two hashes and the smallest and largest id.
+_KINDS = {"hashes": np.uint64, "checks": np.uint64, "low": np.int64, "high": np.int64}
+_SENT = "bucket int, chunk int, hashes binary, checks binary, low binary, high binary"
+_ANSWER = "chunk int, hashes binary, checks binary, low binary"
 
-_SENT = "bucket int, chunk int, hashes binary, low binary, high binary"
-_ANSWER = "chunk int, hashes binary, low binary"
+
+def _packed(rows: list[tuple], names: list[str]) -> pa.Table:
+    """A table of numbers followed by packed arrays."""
+    columns = list(zip(*rows)) or [()] * len(names)
+    kinds = [pa.binary() if name in _KINDS else pa.int32() for name in names]
+    return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names)
+
+
+def _sent(chunk: int, columns: list[np.ndarray], buckets: int) -> pa.Table:
+    """One row for each bucket with the chunk's windows there, packed."""
+    bucket = ((columns[0] >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    parts = [(b, order[edges[b] : edges[b + 1]]) for b in np.flatnonzero(edges[1:] > edges[:-1]).tolist()]
+    return _packed([(b, chunk, *(values[part].tobytes() for values in columns)) for b, part in parts], ["bucket", "chunk", *_KINDS])
 
 
 def _settled(group: pa.Table, every_chunk: bool) -> pa.Table:
-    """Tell chunks which of their hashes occur in several documents, and the smallest id.
+    """Tell chunks which of their windows occur in several documents, and the smallest id.
 
     With ``every_chunk`` all holders learn of it, otherwise only those that hold a larger id.
     """
-    unpack = lambda name, kind: [np.frombuffer(x, kind) for x in group.column(name).to_pylist()]
-    parts = unpack("hashes", np.uint64)
-    hashes, low, high = np.concatenate(parts), *(np.concatenate(unpack(n, np.int64)) for n in ("low", "high"))
-    distinct, where = np.unique(hashes, return_inverse=True)
-    smallest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, where, low)
-    largest = np.full(len(distinct), np.iinfo(np.int64).min)
-    np.maximum.at(largest, where, high)
+    unpack = lambda name: [np.frombuffer(x, _KINDS[name]) for x in group.column(name).to_pylist()]
+    parts = unpack("hashes")
+    hashes, checks, low, high = np.concatenate(parts), *(np.concatenate(unpack(name)) for name in ("checks", "low", "high"))
+    order, starts = _groups(hashes, checks)
+    where = np.empty(len(order), np.int64)
+    where[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+    smallest, largest = np.minimum.reduceat(low[order], starts), np.maximum.reduceat(high[order], starts)
     repeated = (smallest < largest)[where] if every_chunk else smallest[where] < high
     edges = np.cumsum([0, *map(len, parts)])
     rows = []
     for chunk, start, end in zip(group.column("chunk").to_pylist(), edges, edges[1:]):
         hit = start + np.flatnonzero(repeated[start:end])
         if len(hit):
-            rows.append((chunk, hashes[hit].tobytes(), smallest[where[hit]].tobytes()))
-    columns = zip(*rows) if rows else ([], [], [])
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["chunk", "hashes", "low"])
+            rows.append((chunk, hashes[hit].tobytes(), checks[hit].tobytes(), smallest[where[hit]].tobytes()))
+    return _packed(rows, ["chunk", "hashes", "checks", "low"])
 
 
-def _answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes told to a chunk, sorted, and their smallest ids."""
-    join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    hashes, low = join("hashes", np.uint64), join("low", np.int64)
-    order = np.argsort(hashes)
-    return hashes[order], low[order]
+def _answers(table: pa.Table) -> list[np.ndarray]:
+    """The hashes told to a chunk, sorted, with their second hashes and smallest ids."""
+    told = [np.frombuffer(b"".join(table.column(name).to_pylist()), _KINDS[name]) for name in ("hashes", "checks", "low")]
+    order = np.argsort(told[0])
+    return [values[order] for values in told]
 
 
 def _found(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values are in a sorted table, and where."""
+    """Which values are in a sorted table, and where it first has them."""
     if not len(table):
         return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
     at = np.minimum(np.searchsorted(table, values), len(table) - 1)
     return table[at] == values, at
 
 
+def _smallest_ids(windows: WordWindows, words: int, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Word indexes at which a repeated window starts, and the smallest id that has it."""
+    hashes, checks, low = answers
+    at = np.flatnonzero(windows.left >= words)
+    found, where = _found(windows.hashes(at, words), hashes)
+    at, where = at[found], where[found]
+    own = windows.checks(at, words)
+    starts, ids = [at[:0]], [low[:0]]
+    while len(at):
+        equal = checks[where] == own
+        starts.append(at[equal])
+        ids.append(low[where[equal]])
+        # Different windows can share the first hash; theirs follow each other in the table.
+        more = ~equal & (where + 1 < len(hashes))
+        more[more] = hashes[where[more] + 1] == hashes[where[more]]
+        at, own, where = at[more], own[more], where[more] + 1
+    return np.concatenate(starts), np.concatenate(ids)
+
+
 def _without(text: bytes, removed: np.ndarray) -> bytes:
     """The text without the words marked; what stays keeps its own white space."""
     starts = [m.start() for m in _WORD.finditer(text)] + [len(text)]
@@ -196,7 +236,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
     repeats of each other; rows with a null id stay whole and make nothing else a repeat. An
     empty table gives an empty table.
     """
-    chunks = -(-docs.count() // CHUNK_ROWS) or 1
+    chunks = -(-(docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // CHUNK_BYTES) or 1
     buckets = -(-chunks // 4)
     chunk = F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int")  # rows without an id spread too
     rows = docs.select(
@@ -207,46 +247,49 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
         ids = table.column("id")
         return ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(), utf8(table.column("text"))
 
-    def gather(table: pa.Table, pick) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    def gather(table: pa.Table, pick) -> list[np.ndarray]:
         ids, valid, texts = known(table)
-        hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        keys, owners = [], []
         for first, run in _runs(texts):
             windows = WordWindows(run)
-            at, values = pick(windows)
-            own = first + windows.text[at]
-            hashes.append(values[valid[own]])
-            owners.append(ids[own][valid[own]])
-        return table.column("chunk")[0].as_py(), *_extremes(np.concatenate(hashes), np.concatenate(owners))
+            at, *own = pick(windows)
+            document = first + windows.text[at]
+            keys.append([key[valid[document]] for key in own])
+            owners.append(ids[document][valid[document]])
+        return _extremes([np.concatenate(parts) for parts in zip(*keys)], np.concatenate(owners))
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        chunk, hashes, low, high = gather(table, lambda windows: windows.anchors(words))
+        chunk = table.column("chunk")[0].as_py()
+        hashes, low, high = gather(table, lambda windows: windows.anchors(words))
         # Whether several documents hold an anchor is all that counts, so the ids shrink to one bit.
-        return _sent(chunk, hashes, np.full(len(hashes), 2 * chunk), 2 * chunk + (low < high), buckets)
+        bit = 2 * chunk + (low < high)
+        return _sent(chunk, [hashes, np.zeros_like(hashes), np.full(len(hashes), 2 * chunk), bit], buckets)
 
     def send_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
-        repeated, _ = _answers(answers)
+        repeated = _answers(answers)[0]
 
-        def pick(windows: WordWindows) -> tuple[np.ndarray, np.ndarray]:
+        def pick(windows: WordWindows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             at, hashes = windows.anchors(words)
             at = windows.around(at[_found(hashes, repeated)[0]], words)
-            return at, windows.hashes(at, words)
+            return at, windows.hashes(at, words), windows.checks(at, words)
 
-        return _sent(*gather(table, pick), buckets) if len(repeated) and len(table) else _SENT_NOTHING
+        if not len(repeated) or not len(table):
+            return _packed([], ["bucket", "chunk", *_KINDS])
+        return _sent(table.column("chunk")[0].as_py(), gather(table, pick), buckets)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        repeated, low = _answers(answers)
+        repeated = _answers(answers)
         ids, valid, texts = known(table)
         counts, removed, kept = [], [], [t if t else None for t in texts]
         for first, run in _runs(texts):
             counts += map(len, run)
-            if not len(repeated):
+            if not len(repeated[0]):
                 removed += [0] * len(run)
                 continue
             windows = WordWindows(run)
-            at = np.flatnonzero(windows.left >= words)
-            found, where = _found(windows.hashes(at, words), repeated)
+            at, smallest = _smallest_ids(windows, words, repeated)
             own = first + windows.text[at]
-            at = at[found & valid[own] & (low[where] < ids[own])]
+            at = at[valid[own] & (smallest < ids[own])]
             change = np.zeros(len(windows.text) + 1, np.int64)
             change[at] += 1
             change[at + words] -= 1
@@ -274,8 +317,3 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
     text = F.when(F.col("n_removed") > 0, F.col("cut")).otherwise(F.col("row")[text_col])
     return done.select(F.col("row").withField(f"`{text_col}`", text).alias("row"), "n_words", "n_removed")
 
-
-_SENT_NOTHING = pa.table(
-    [pa.array([], t) for t in (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())],
-    names=["bucket", "chunk", "hashes", "low", "high"],
-)

@@ -51,7 +51,7 @@ def test_passages_at_all_alignments(spark):
 
 @pytest.mark.parametrize("length", [1, 5, 24])
 def test_random_texts(spark, monkeypatch, length):
-    monkeypatch.setattr(dedup, "CHUNK_ROWS", 4)
+    monkeypatch.setattr(dedup, "CHUNK_BYTES", 300)
     rng = random.Random(length)
     base = [rng.choice("ab") + str(rng.randrange(4 if length > 1 else 400)) for _ in range(400)]
     rows = []
@@ -79,3 +79,22 @@ def test_white_space_of_kept_words_stays():
     text = b"one\ntwo  three\tfour five\n"
     removed = np.array([False, False, True, False, False])
     assert dedup._without(text, removed) == b"one\ntwo  four five"
+
+
+def test_texts_with_equal_rolling_hashes_stay(spark):
+    """A Thue-Morse word and its complement have the same polynomial hash, whatever its base."""
+    odd = [i.bit_count() % 2 for i in range(1024)]
+    rows = [(i, f"{words(0, 25)} {''.join('ab'[bit ^ i] for bit in odd)} {words(25, 49)}") for i in range(2)]
+    windows = dedup.WordWindows([text.encode().split() for _, text in rows])
+    at = np.array([0, 50])
+    assert len(set(windows.hashes(at, 50).tolist())) == 1 and len(set(windows.checks(at, 50).tolist())) == 2
+    rows.append((2, rows[1][1]))
+    got = result(documents(spark, rows), 50)
+    assert [got[i].n_removed for i in range(3)] == [0, 0, 50]
+
+
+def test_very_long_text(spark):
+    rows = [(1, words(0, 400_000)), (2, "new " + words(100_000, 300_000) + " end"), (3, "x" * 3_000_000)]
+    got = result(documents(spark, rows), 50)
+    assert [(got[i].n_words, got[i].n_removed) for i in (1, 2, 3)] == [(400_000, 0), (200_002, 200_000), (1, 0)]
+    assert got[2].text.split() == ["new", "end"]
