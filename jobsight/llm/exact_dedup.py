@@ -46,7 +46,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "doc_id", "text", F.octet_length("text").alias("length"), start.alias("start")
     )
     heads = stored(texts.drop("text"))
-    alike = heads.join(_repeated(heads, "length"), "length", "left_semi")
+    alike = heads.join(_written(_repeated(heads, "length")), "length", "left_semi")
     alike = _written(_repeated(alike, "length", "start"))
 
     key = ["length", "start"]
