@@ -27,6 +27,8 @@ CONTROLS = ["<|im_start|>", "<|im_end|>", "<s>", "</s>", "[INST]", "[/INST]", "<
 LEARNED_ROLE = "assistant"
 #: Turns of a conversation that one row holds; a longer conversation has several parts.
 PART_TURNS = 1024
+#: Bytes that are copied with one set of scatter indices.
+COPIED_BYTES = 1 << 20
 _RESTS = "|".join(re.escape(c[1:]) for c in CONTROLS)
 _ESCAPED = re.compile(rf"([<\[])\\(\\*)({_RESTS})")
 _TURN = re.compile(rf"{re.escape(HEADER)}(.*?){MIDDLE}(.*?){re.escape(FOOTER)}", re.DOTALL)
@@ -65,8 +67,17 @@ def assemble(columns: list[pa.Array], last: np.ndarray) -> pa.Array:
     ends = np.cumsum(sizes).reshape(sizes.shape)
     out = np.empty(int(sizes.sum()), np.uint8)
     for data, size, end in zip(sources, lengths, ends.T):
-        shift = end - np.cumsum(size)
-        out[np.arange(len(data)) + np.repeat(shift, size)] = data
+        read = np.cumsum(size)
+        shift = end - read
+        # Scatter indices take eight bytes for each one copied, so they are made for a slice at a time.
+        full = np.searchsorted(read, np.arange(0, len(data), COPIED_BYTES))
+        cuts = np.unique(np.concatenate(([0], full, full + 1, [len(size)])))
+        for first, after in zip(cuts, cuts[1:]):
+            start, stop = read[first] - size[first], read[after - 1]
+            if after - first == 1:
+                out[start + shift[first] : stop + shift[first]] = data[start:stop]
+            else:
+                out[np.arange(start, stop) + np.repeat(shift[first:after], size[first:after])] = data[start:stop]
     edges = np.concatenate(([0], ends[last, -1]))
     return pa.Array.from_buffers(pa.large_string(), int(last.sum()), [None, pa.py_buffer(edges), pa.py_buffer(out)])
 

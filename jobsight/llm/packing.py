@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 WINDOW = 1024
 END = 0
+#: Longer pieces seldom recur and aren't kept, so the cache has a size limit too.
+CACHED_LENGTH = 32
 CACHED_PIECES = 600_000
 #: Spark numbers tasks and windows within a task; together they name a window.
 TASK_BITS = 33
@@ -74,7 +76,9 @@ class ByteTokenizer:
                         return np.array(encode(text), np.uint32)
                     parts.append(array("I", encode(" " + piece)).tobytes())
                     continue
-                ids = pieces[piece] = array("I", encode(" " + piece)).tobytes()
+                ids = array("I", encode(" " + piece)).tobytes()
+                if len(piece) <= CACHED_LENGTH:
+                    pieces[piece] = ids
             parts.append(ids)
         return np.frombuffer(b"".join(parts), np.uint32) if whole else np.array(encode(text), np.uint32)
 

@@ -24,6 +24,8 @@ from jobsight.llm.text import slices
 MARK = "\u2581"
 #: What a character without a piece costs beyond the least likely piece.
 UNKNOWN_PENALTY = 10.0
+#: Longer words seldom recur and aren't kept, so the cache has a size limit too.
+CACHED_LENGTH = 32
 CACHED_WORDS = 600_000
 _WORD = re.compile(r" +[^ ]*|[^ ]+")
 
@@ -177,7 +179,11 @@ class UnigramCodec:
         new = list({word for words in cut for word in words if word not in self.words})
         if new:
             self.words.update(zip(new, self._search(new)))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in cut]
+        ids = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in cut]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del self.words[word]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids: markers become spaces, and the first one goes."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -49,3 +50,16 @@ def test_conversations(spark, monkeypatch):
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
         assert r.formatted_chars > len(turns)
     assert chat.conversation_digests(chat.format_conversations(df.limit(0))).count() == 0
+
+
+def test_copying_long_turns_takes_little_memory():
+    rng = np.random.default_rng(1)
+    texts = ["x" * 12_000_000, *("ab" * n for n in rng.integers(0, 3000, 4000)), "", "y" * 3_000_000]
+    columns = [pa.array(["<"] * len(texts)), pa.array(texts), pa.array([">"] * len(texts))]
+    last = np.ones(len(texts), bool)
+    tracemalloc.start()
+    joined = chat.assemble(columns, last)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert joined.to_pylist() == [f"<{text}>" for text in texts]
+    assert peak < 2.5 * sum(map(len, texts))

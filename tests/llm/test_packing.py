@@ -75,3 +75,10 @@ def test_piece_enters_the_level_with_the_least_sum_of_squares():
         packer.add((number, 0, np.zeros(size, np.uint32), size))
         assert (packer.counts**2).sum() == min(costs.values())
         assert [len(level) for level in packer.levels] == packer.counts.tolist()
+
+
+def test_long_words_are_not_kept(library):
+    own = packing.ByteTokenizer(VOCABULARY)
+    text = "a " + " ".join("知识" * 500 + str(i) for i in range(50)) + " b b"
+    assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert set(own.pieces) == {"b"}

@@ -60,3 +60,10 @@ def test_documents_restore(spark):
     assert len(got) == len(rows) and all(r.restored and r.n_pieces == len(r.ids) for r in got)
     assert {r.doc_id: r.n_pieces for r in got}[1] == 0
     assert sp.encode_documents(documents(spark, [])).count() == 0
+
+
+def test_long_words_are_not_kept(small):
+    text = "abcé" * 5000
+    (ids,) = small.encode([text + " ab"])
+    assert small.decode(ids) == text + " ab"
+    assert max(map(len, small.words)) <= sp.CACHED_LENGTH
