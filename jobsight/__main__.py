@@ -2,7 +2,7 @@
 
 ``python -m jobsight list``
 ``python -m jobsight run NAME DATA_DIR [--out PATH] [--show N]``
-``python -m jobsight import CSV DATA_DIR [--tier a|b|c]``
+``python -m jobsight import CSV DATA_DIR [--tier a|b|c] [--report dashboard|salaries] [--sectors CSV]``
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from jobsight.config import apply_cluster_settings
 from jobsight.jobs.catalog import jobs
 from jobsight.plans.derived import Inputs
-from jobsight.plans.pipelines import csv_to_dashboard
+from jobsight.plans.pipelines import csv_to_dashboard, csv_to_salary_report
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -27,10 +27,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding postings.parquet, posting_updates.parquet, ...")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    load = sub.add_parser("import", help="clean a CSV export, normalise one tier and write its dashboard tables")
+    load = sub.add_parser("import", help="clean a CSV export, normalise one tier and write its reports")
     load.add_argument("csv", help="the export, a file or folder")
     load.add_argument("data_dir", help="folder holding industry_map.parquet and denied_postings.parquet")
     load.add_argument("--tier", choices=("a", "b", "c"), default="a")
+    load.add_argument("--report", choices=("dashboard", "salaries"), default="dashboard")
+    load.add_argument("--sectors", help="header CSV with category_name and sector, which the dashboard then uses")
     args = parser.parse_args(argv)
 
     catalog = jobs()
@@ -43,7 +45,12 @@ def main(argv: list[str] | None = None) -> int:
         spark = SparkSession.builder.appName("jobsight-import").getOrCreate()
         apply_cluster_settings(spark)
         inputs = Inputs(spark, args.data_dir)
-        written = csv_to_dashboard(spark, args.csv, inputs.denied, inputs.industry_map, args.tier)
+        if args.report == "salaries":
+            written = csv_to_salary_report(spark, args.csv, inputs.denied, inputs.industry_map, args.tier)
+            written["salary_by_experience"].orderBy("stage", "level_rank").show(30, truncate=False)
+            return 0
+        sectors = spark.read.csv(args.sectors, header=True).select("category_name", "sector") if args.sectors else None
+        written = csv_to_dashboard(spark, args.csv, inputs.denied, inputs.industry_map, args.tier, sectors)
         written["sector_status_report"].show(truncate=False)
         return 0
     if args.name not in catalog:

@@ -27,6 +27,17 @@ def json_elements(c: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(c), "$", "array<variant>")
 
 
+def _name(element: Column) -> Column:
+    """The category's name as text. A number keeps its fraction, as in ``5.0``.
+
+    Variants drop zeros from fractions; only numbers too long for a fraction are whole.
+    """
+    name = F.try_variant_get(element, "$.category", "variant")
+    is_fraction = F.schema_of_variant(name).rlike(r"^(DOUBLE|FLOAT|DECIMAL\((1[0-8]|[0-9]),)")
+    spelled = F.when(is_fraction, F.try_variant_get(name, "$", "double").cast("string"))
+    return strip_ws(spelled.otherwise(F.try_variant_get(name, "$", "string")))
+
+
 def pairs_from_elements(arr: Column) -> Column:
     """The (category_id, category_name) list from an ``array<variant>`` column.
 
@@ -43,7 +54,7 @@ def pairs_from_elements(arr: Column) -> Column:
         kept,
         lambda e: F.struct(
             F.try_variant_get(e, "$.id", "int").alias("category_id"),
-            strip_ws(F.try_variant_get(e, "$.category", "string")).alias("category_name"),
+            _name(e).alias("category_name"),
         ),
     )
     empty = F.array().cast(PARSED_TYPE)

@@ -37,21 +37,21 @@ def checks_report(postings: DataFrame) -> DataFrame:
     return quality.quality_report(postings)
 
 
+TIERS = ("a", "b", "c")
+
+
 def clean_tiers(postings: DataFrame, denied: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
-    """Write tiers a, b and c (one pass, partitioned by tier) and the input checks.
+    """Write the tables ``tier_a``, ``tier_b`` and ``tier_c`` and the input checks.
 
-    Returns the tagged tier rows read back, each tier, and the checks report.
+    The postings are cleaned once; each further tier is read from the one before. Returns the
+    tables, the rows of all three tagged with their ``tier``, and the checks report.
     """
     root = _root(postings, root)
-    version = new_version()
-    path = f"{root}/tables/cleaned_tiers/{version}"
-    tagged = cleaning.cleaned_tiers(postings, denied)
-    tagged.write.partitionBy("tier").parquet(path)
-    tiers = postings.sparkSession.read.schema(tagged.schema).parquet(path)  # a tier without rows has no folder
-    out = {"cleaned_tiers": tiers.select(*tagged.columns)}
-    for t in ("a", "b", "c"):
-        out[f"tier_{t}"] = out["cleaned_tiers"].where(F.col("tier") == t).drop("tier")
-        out[f"tier_{t}"].createOrReplaceTempView(f"tier_{t}")
+    out = {"tier_a": write_table(cleaning.cleaned_tiers(postings, denied).where("tier = 'a'").drop("tier"), root, "tier_a")}
+    out["tier_b"] = write_table(cleaning.experience_cap(out["tier_a"]), root, "tier_b")
+    out["tier_c"] = write_table(cleaning.salary_floor(out["tier_b"]), root, "tier_c")
+    tagged = [out[f"tier_{t}"].select(F.lit(t).alias("tier"), "*") for t in TIERS]
+    out["cleaned_tiers"] = tagged[0].union(tagged[1]).union(tagged[2])
     out["checks"] = write_table(checks_report(postings), root, "input_checks")
     return out
 
@@ -146,9 +146,15 @@ def build_dashboard(
     root = _root(postings, root)
     jobs, dim, bridge = normalize_once(postings, root)
     jobs = write_table(jobs.select("metadata_jobPostId", "status_jobStatus", "minimumYearsExperience"), root, "dashboard_job_status")
-    bridge = write_table(bridge, root, "dashboard_bridge")
-    mapping = write_table(enrich.industry_mapping(with_sectors(dim, sectors), industry_map), root, "dashboard_mapping")
-    links = D.sector_links(bridge, mapping)
+    return dashboard_reports(jobs, dim, write_table(bridge, root, "dashboard_bridge"), industry_map, root, sectors)
+
+
+def dashboard_reports(
+    jobs: DataFrame, categories: DataFrame, job_categories: DataFrame, industry_map: DataFrame, root: str, sectors: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Write the dashboard's reports from normalised tables."""
+    mapping = write_table(enrich.industry_mapping(with_sectors(categories, sectors), industry_map), root, "dashboard_mapping")
+    links = D.sector_links(job_categories, mapping)
     share = D.sector_share(links)
     counts = D.sector_status_counts(links, jobs)
     years = D.experience_year_counts(jobs)
@@ -167,6 +173,18 @@ def build_dashboard(
     )
 
 
+def import_tier(spark: SparkSession, csv_path: str, denied: DataFrame, tier: str, root: str) -> dict[str, DataFrame]:
+    """Take in the portal's CSV export and normalise one of its cleaned tiers.
+
+    A CSV file with line breaks in its cells can't be split, so it is read once, into the table
+    ``imported_postings``. Writes the checks of the export, its tiers, and the chosen tier's
+    ``jobs``, ``categories`` and ``job_categories``. Returns all of them.
+    """
+    imported = write_table(read_csv(spark, csv_path), root, "imported_postings")
+    tiers = clean_tiers(imported, denied, root)
+    return tiers | normalized_tables(tiers[f"tier_{tier}"], root)
+
+
 def csv_to_dashboard(
     spark: SparkSession,
     csv_path: str,
@@ -178,13 +196,29 @@ def csv_to_dashboard(
 ) -> dict[str, DataFrame]:
     """From the portal's CSV export to the dashboard's tables, for one cleaned tier.
 
-    Checks the export, writes tiers a, b and c, normalises the chosen one and writes every
-    dashboard table from it. Returns the dashboard's tables.
+    ``sectors`` is as for ``dashboard_named_tables``. Returns the dashboard's tables; see
+    ``import_tier`` for what else is written.
     """
-    exported = read_csv(spark, csv_path)
-    chosen = clean_tiers(exported, denied, root)[f"tier_{tier}"]
-    normalized_tables(chosen, root)
-    return build_dashboard(chosen, industry_map, root, sectors)
+    root = root or output_root(spark)
+    made = import_tier(spark, csv_path, denied, tier, root)
+    return dashboard_reports(made["jobs"], made["categories"], made["job_categories"], industry_map, root, sectors)
+
+
+def csv_to_salary_report(
+    spark: SparkSession, csv_path: str, denied: DataFrame, industry_map: DataFrame, tier: str = "a", root: str | None = None
+) -> dict[str, DataFrame]:
+    """From the portal's CSV export to the salary analysis of one cleaned tier.
+
+    Also writes the three tiers as header CSV files, ``exports/tier_a`` and so on. Returns what
+    ``salary_analysis`` does; see ``import_tier`` for what else is written.
+    """
+    root = root or output_root(spark)
+    made = import_tier(spark, csv_path, denied, tier, root)
+    for name in TIERS:
+        write_csv(made[f"tier_{name}"], f"{root}/exports/tier_{name}/{new_version()}", bom=True)
+    mapping = enrich.industry_mapping(made["categories"], industry_map)
+    primary = enrich.primary_industry(enrich.link_industry(made["job_categories"], mapping), mapping)
+    return salary_reports(enrich.with_industry(derived.staged_levels(made["jobs"]), primary), root)
 
 
 def model_export_frame(iqr: DataFrame, columns=MODEL_COLUMNS) -> DataFrame:
@@ -205,13 +239,17 @@ def export_model(iqr: DataFrame, root: str | None = None) -> tuple[DataFrame, Da
 
 
 def salary_analysis(postings: DataFrame, industry_map: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
-    """Enrich, filter in two stages, report each stage and export the final rows.
+    """Enrich, filter in two stages, report each stage and export the final rows."""
+    return salary_reports(derived.staged(postings, industry_map), _root(postings, root))
+
+
+def salary_reports(staged: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Write the salary reports and the modelling export of staged postings.
 
     The staged table (every enriched row with its stage list) is written once; all
     reports read it back instead of re-running the joins and the fences.
     """
-    root = _root(postings, root)
-    staged = write_table(derived.staged(postings, industry_map), root, "salary_stages")
+    staged = write_table(staged, root, "salary_stages")
     stacked = S.stage_union(staged)
     iqr = S.stage_rows(staged, "iqr")
     stats = S.industry_salary_stats(iqr)

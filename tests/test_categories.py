@@ -9,6 +9,8 @@ CASES = [
     ('[{"id":2,"category":" B "},{"id":1,"category":"A"}]', [(2, "B"), (1, "A")]),
     ('[7,null,{"id":1,"category":"A"}]', [(1, "A")]),
     ('[{"id":"13","category":"A"},{"id":13.7,"category":5}]', [(13, "A"), (13, "5")]),
+    ('[{"id":1,"category":5.0},{"id":2,"category":0.25},{"id":3,"category":true}]', [(1, "5.0"), (2, "0.25"), (3, "true")]),
+    ('[{"id":1,"category":12345678901234567890123}]', [(1, "12345678901234567890123")]),
     ('[{"id":null,"category":"A"},{"id":"x"},{"id":0,"category":""}]', [(0, "")]),
     ('[{"id":2,"category":"B"},{"id":"x","category":"A"}]', []),
     ('[{"id":2,"category":"B"},{"id":"21.0","category":"A"}]', []),

@@ -18,7 +18,7 @@ SCHEMA = T.StructType(
 
 # Made-up postings with awkward cells: quotes, newlines, padding, tokens, NaN.
 ROWS = [
-    ("J1", '[{"id": 13, "category": "Environment / Health"}]', "Line one\nline two", 4500.0, 3),
+    ("J1", '[{"id": 4, "category": "Care, \\"home\\" / Clinic"}]', "Line one\nline two", 4500.0, 3),
     ("J2", '[{"id": "7", "category": "He said \\"hi\\""}]', "  padded  ", float("nan"), None),
     ("J3", None, "NA", 1e7, 0),
     ("J4", "", "tab\there", 0.1 + 0.2, -1),

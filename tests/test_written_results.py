@@ -7,8 +7,8 @@ from jobsight.jobs import quality as quality_jobs
 from jobsight.operators import cleaning, dashboard, enrich, salary
 from jobsight.operators.ranking import global_row_number
 from jobsight.plans import pipelines
-from jobsight.sources.csv import write_csv
-from jobsight.sources.tables import read_written
+from jobsight.sources.csv import read_csv, write_csv
+from jobsight.sources.tables import current_version, read_written
 from pyspark.sql import functions as F
 
 
@@ -48,9 +48,12 @@ def test_tiers_by_hand(postings, denied, tmp_path):
 
 @pytest.mark.parametrize("salary_avg", [1.0, 1e9])
 def test_tiers_without_rows(postings, denied, tmp_path, salary_avg):
-    got = pipelines.clean_tiers(postings({"average_salary": salary_avg}), denied, str(tmp_path))
+    rows = postings({"average_salary": salary_avg})
+    got = pipelines.clean_tiers(rows, denied, str(tmp_path))
     assert got["tier_c"].count() == 0
     assert got["tier_a"].count() == (salary_avg == 1.0)
+    for tier in ("tier_a", "tier_b", "tier_c"):
+        assert ids(read_written(rows.sparkSession.newSession(), str(tmp_path), tier)) == ids(got[tier])
 
 
 @pytest.mark.parametrize("company, failing", [("Acme", 0), (None, 0)])
@@ -129,3 +132,26 @@ def test_csv_export_to_dashboard(spark, postings, denied, industries, tmp_path):
     got = pipelines.csv_to_dashboard(spark, f"{tmp_path}/in", denied, industries, root=str(tmp_path))
     report = got["sector_status_report"].collect()
     assert [(r.sector, r.total, r.open_n, r.closed_n) for r in report] == [("Law", 2, 1, 1)]
+
+
+def test_csv_export_to_salary_report(spark, postings, denied, industries, tmp_path):
+    rows = [{"metadata_jobPostId": f"JOB-1{i}", "average_salary": 4000.0 + i, "title": "Nurse N/A"} for i in range(9)]
+    low = {"metadata_jobPostId": "JOB-20", "average_salary": 2000.0, "title": "N/A-Clerk"}
+    write_csv(postings(*rows, low, {"average_salary": 1e9}), f"{tmp_path}/in", bom=True)
+    got = {t: pipelines.csv_to_salary_report(spark, f"{tmp_path}/in", denied, industries, t, f"{tmp_path}/{t}") for t in ("a", "c")}
+    assert {t: (len(ids(made["model_export"])), "JOB-20" in ids(made["model_export"])) for t, made in got.items()} == {"a": (9, False), "c": (9, False)}
+    overview = {t: {r.stage: r.n_rows for r in made["salary_overview"].collect()} for t, made in got.items()}
+    assert overview == {"a": {"original": 10, "realistic": 10, "iqr": 9}, "c": {"original": 9, "realistic": 9, "iqr": 9}}
+    assert {r.industry_category for r in got["a"]["model_export"].collect()} == {"Law"}
+    exported = read_csv(spark, current_version(spark, f"{tmp_path}/a/exports/tier_a"))
+    assert exported.where("metadata_jobPostId = 'JOB-20'").first().title == "NAClerk"
+    assert read_written(spark, f"{tmp_path}/c", "jobs").count() == 9
+
+
+def test_import_reads_the_export_once(spark, postings, denied, tmp_path, monkeypatch):
+    write_csv(postings({}, {}), f"{tmp_path}/in")
+    reads = []
+    monkeypatch.setattr(pipelines, "read_csv", lambda *args: reads.append(args) or read_csv(*args))
+    made = pipelines.import_tier(spark, f"{tmp_path}/in", denied, "b", str(tmp_path))
+    assert len(reads) == 1
+    assert all(f"{tmp_path}/in" not in name for df in made.values() for name in df.inputFiles())
