@@ -184,6 +184,12 @@ def salary_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.salary_units(enrich.levelled_jobs(Inputs(spark, data_dir).postings))
 
 
+def salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary quartiles over the latest twelve months, for every month and industry."""
+    i = Inputs(spark, data_dir)
+    return pipelines.salary_trend(i.postings, i.industry_map)["salary_trend"]
+
+
 def title_term_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What words and two-word phrases in titles pay, and how far above others of the same level."""
     return pay.title_term_salaries(S.stage_rows(_levels(spark, data_dir), "iqr"))

@@ -24,7 +24,7 @@ def _repeated(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def _written(rows: DataFrame) -> DataFrame:
-    """``rows`` as a table, whose true size then decides how Spark joins it."""
+    """``rows`` as a table. Spark then knows its size for joins, and can split large keys of the other side."""
     path = f"{output_root(rows.sparkSession)}/exact_dedup/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
@@ -51,7 +51,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     key = ["length", "start"]
     hashed = stored(texts.join(alike, key, "left_semi").select("doc_id", F.unhex(F.sha2("text", 256)).alias("hash")))
-    groups = hashed.groupBy("hash").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = _written(hashed.groupBy("hash").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     single = heads.join(alike, key, "left_anti").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"))
     found = single.union(hashed.join(groups, "hash").select("doc_id", "keep_id", "group_size"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))

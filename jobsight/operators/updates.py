@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from jobsight.operators.adverts import iso_day
 from jobsight.operators.skew import spread_null_key
 from jobsight.schema import JOB_ID, UNKNOWN_INDUSTRY
 
@@ -185,3 +186,23 @@ def time_to_close(updates: DataFrame, primary: DataFrame) -> DataFrame:
     longer = F.sum("n").over(by_days.rowsBetween(0, Window.unboundedFollowing))
     at_risk = counts.select("industry", "days", longer.alias("at_risk"), "closed").where("closed > 0")
     return at_risk.withColumn("open_share", F.product(1 - F.col("closed") / F.col("at_risk")).over(by_days))
+
+
+def overdue_alerts(open_rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """(job_post_id, expiry_date, overdue_since): postings that were open after their expiry date.
+
+    An event holds until the posting's next one, the last until the feed's latest event. It is
+    overdue from the moment at which it holds and its expiry date has ended (UTC). Postings
+    without any event are judged by ``open_rows``, their own open rows as ``job_post_id`` and
+    ``metadata_expiryDate``. Dates that aren't written ``YYYY-MM-DD`` give nothing.
+    """
+    now = updates.agg(F.max("event_time")).scalar()
+    ended = F.timestamp_seconds((F.unix_date(iso_day(F.col("metadata_expiryDate"))) + 1) * 86_400)
+    order = Window.partitionBy("job_post_id").orderBy("event_time", "update_id")
+    since = F.greatest(F.col("event_time").cast("timestamp"), ended)
+    holding = distinct_events(updates).withColumn("until", F.lead("event_time").over(order)).where(
+        F.col("status_jobStatus").isin("Open", "Re-open") & ended.isNotNull() & F.coalesce(since < F.col("until"), since <= now)
+    )
+    silent = open_rows.where(ended <= now).join(updates.select("job_post_id"), "job_post_id", "left_anti")
+    late = holding.select("job_post_id", "metadata_expiryDate", since.alias("since")).union(silent.select("job_post_id", "metadata_expiryDate", ended))
+    return late.groupBy("job_post_id", F.col("metadata_expiryDate").alias("expiry_date")).agg(F.min("since").alias("overdue_since"))

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.config import new_version, output_root
-from jobsight.operators import cleaning, dashboard as D, enrich, estimates, normalize, quality, salary as S
+from jobsight.operators import cleaning, dashboard as D, enrich, estimates, normalize, quality, salary as S, trend
 from jobsight.plans import derived
 from jobsight.sources.csv import read_csv, write_csv
-from jobsight.sources.tables import table_sizes, write_table, write_tables
+from jobsight.sources.tables import read_written, table_sizes, write_table, write_tables
 
 MODEL_COLUMNS = (
     "metadata_jobPostId",
@@ -291,3 +291,20 @@ def salary_estimates(postings: DataFrame, industry_map: DataFrame, root: str | N
         "salary_model": model,
         "salary_model_error": write_table(estimates.estimate_errors(estimated), root, "salary_model_error"),
     }
+
+
+def salary_trend(
+    postings: DataFrame, industry_map: DataFrame, root: str | None = None, add: bool = False
+) -> dict[str, DataFrame]:
+    """Store salary summaries of the postings and report quartiles over time from them.
+
+    With ``add`` the postings come on top of those summarised before, whose stored summaries are
+    taken over as they are. Otherwise they replace them.
+    """
+    root = _root(postings, root)
+    dated = enrich.with_experience_level(postings.drop("categories"))
+    summaries = trend.salary_summaries(enrich.with_industry(dated, derived.primary(postings, industry_map)))
+    if add:
+        summaries = summaries.unionByName(read_written(postings.sparkSession, root, "salary_summaries"))
+    stored_summaries = write_table(summaries, root, "salary_summaries")
+    return {"salary_summaries": stored_summaries, "salary_trend": write_table(trend.salary_trend(stored_summaries), root, "salary_trend")}

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from jobsight.config import output_root, source_token, stored
 from jobsight.operators import cleaning, dashboard, enrich, normalize
+from jobsight.operators import updates as U
 from jobsight.operators.updates import UPDATED_COLUMNS, apply_latest
 from jobsight.schema import JOB_ID, POSTINGS_SCHEMA, UPDATES_SCHEMA
-from jobsight.sources.tables import write_table
+from jobsight.sources.tables import read_written, write_table
 from jobsight.streaming.log import MergedLog
 from jobsight.streaming.sources import drain, ensure_state_store, file_stream
 
@@ -217,3 +218,51 @@ def live_sector_report(
     links = stored(dashboard.sector_links(tables["job_categories"], enrich.industry_mapping(tables["categories"], industry_map)))
     pivot = dashboard.sector_status_pivot(dashboard.sector_status_counts(links, jobs))
     return write_table(dashboard.sector_status_report(dashboard.sector_share(links), pivot), root, "live_sector_report")
+
+
+EVENT_SCHEMA = "update_id bigint, job_post_id string, event_time timestamp, status_jobStatus string, metadata_expiryDate string"
+OPEN_ROW_SCHEMA = "job_post_id string, metadata_expiryDate string"
+ALERT_KEY = ["job_post_id", "expiry_date"]
+
+
+def _logged(stream: DataFrame, log: MergedLog, checkpoint: str) -> DataFrame:
+    """Add everything new in a stream to a log, and return the log's current table."""
+    writer = stream.writeStream.foreachBatch(log.append).option("checkpointLocation", checkpoint)
+    drain(writer.trigger(availableNow=True).start())
+    log.compact()
+    return log.read()
+
+
+def overdue_alerts(
+    spark: SparkSession, postings_source: str, updates_source: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> dict[str, DataFrame]:
+    """Alerts for postings still open after their expiry date, kept current from both feeds.
+
+    Each call takes in what is new and returns ``alerts``, all that hold, and ``changes``: alerts
+    ``raised`` since the call before and those ``withdrawn``, because events that came late show
+    the posting to have been closed or prolonged in time.
+
+    The alerts become current with one write. A call that stops before it repeats the comparison
+    with the same earlier alerts, so that no change is lost or reported by two complete calls.
+    """
+    root = root or output_root(spark)
+    paths = stream_paths(spark, "overdue_alerts", f"{postings_source}|{updates_source}", root)
+    postings = file_stream(spark, postings_source, POSTINGS_SCHEMA, max_files_per_trigger)
+    updates = file_stream(spark, updates_source, UPDATES_SCHEMA, max_files_per_trigger)
+    own = postings.where(F.col(JOB_ID).isNotNull() & F.col("status_jobStatus").isin("Open", "Re-open"))
+    rows = own.select(F.col(JOB_ID).alias("job_post_id"), "metadata_expiryDate")
+    events = updates.select(*(column.split()[0] for column in EVENT_SCHEMA.split(", ")))
+    row_log = MergedLog(spark, paths.out("open_rows"), OPEN_ROW_SCHEMA, DataFrame.distinct)
+    event_log = MergedLog(spark, paths.out("events"), EVENT_SCHEMA, U.distinct_events)
+    open_rows = _logged(rows, row_log, paths.checkpoint("open_rows"))
+    due = U.overdue_alerts(open_rows, stored(_logged(events, event_log, paths.checkpoint("events"))))
+
+    try:
+        before = read_written(spark, paths.base, "alerts").where("change <> 'withdrawn'").drop("change")
+    except FileNotFoundError:
+        before = spark.createDataFrame([], "job_post_id string, expiry_date string, overdue_since timestamp")
+    earlier = before.withColumn("known", F.lit(True)).withColumnRenamed("overdue_since", "known_since")
+    change = F.when(F.col("overdue_since").isNull(), "withdrawn").when(F.col("known"), "kept").otherwise("raised")
+    compared = due.join(earlier, ALERT_KEY, "full").select(*ALERT_KEY, F.coalesce("overdue_since", "known_since").alias("overdue_since"), change.alias("change"))
+    alerts = write_table(compared, paths.base, "alerts", view="overdue_alerts")
+    return {"alerts": alerts.where("change <> 'withdrawn'").drop("change"), "changes": alerts.where("change <> 'kept'")}
