@@ -1,8 +1,8 @@
 """Streaming jobs resume after a stop: results equal the batch jobs over all files."""
 
 import os
-import re
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from jobsight.operators import cleaning, normalize
 from jobsight.operators.updates import apply_latest, latest_events
 from jobsight.sources.tables import read_postings, read_table
 from jobsight.plans import derived
+from jobsight.schema import POSTINGS_SCHEMA, UPDATES_SCHEMA
 from jobsight.streaming import jobs as S
 from jobsight.streaming.log import MergedLog
 
@@ -94,8 +95,7 @@ def test_log_survives_a_stop_while_compacting(spark, tmp_path):
     assert len(os.listdir(f"{tmp_path}/compacted")) == 1
     log.compact(after=3)
     assert _multiset(log.read()) == expected
-    plan = log.read()._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[isnotnull\(batch_id#\d+L?\), \(batch_id#\d+L? > 2\)\]", plan)
+    assert not any("/batches/" in name for name in log.read().inputFiles())
     log.append(spark.createDataFrame([("A", 1, 0)], S.LINK_SCHEMA), 3)
     assert _multiset(log.read()) == {("A", 1, 0): 1, (None, 0, 0): 1, (None, 1, 0): 1, (None, 2, 0): 1}
 
@@ -113,3 +113,42 @@ def test_ingest_keeps_whole_input_rows(spark, sf0001):
         cond = e if cond is None else cond & e
     matched = out.join(postings, cond, "left_semi")
     assert matched.count() == out.count()
+
+
+def test_overdue_alerts_are_raised_and_withdrawn_once(spark, tmp_path):
+    day = lambda d, hour=0: datetime(2024, 3, d, hour)
+
+    def land(name, schema, rows, file):
+        spark.createDataFrame([{f.name: None for f in schema.fields} | row for row in rows], schema).write.parquet(f"{tmp_path}/{file}")
+        os.makedirs(f"{tmp_path}/{name}", exist_ok=True)
+        for part in os.listdir(f"{tmp_path}/{file}"):
+            if part.endswith(".parquet"):
+                os.link(f"{tmp_path}/{file}/{part}", f"{tmp_path}/{name}/{file}-{part}")
+
+    def event(update_id, job, at, status, expiry):
+        return {"update_id": update_id, "job_post_id": job, "event_time": at, "status_jobStatus": status, "metadata_expiryDate": expiry}
+
+    def posting(job, status, expiry):
+        return {"metadata_jobPostId": job, "status_jobStatus": status, "metadata_expiryDate": expiry}
+
+    def run():
+        made = S.overdue_alerts(spark, f"{tmp_path}/postings", f"{tmp_path}/updates", f"{tmp_path}/out")
+        rows = lambda df: sorted(tuple(r) for r in df.collect())
+        return rows(made["alerts"]), rows(made["changes"].select("job_post_id", "change"))
+
+    silent = [posting("quiet", "Open", "2024-03-05"), posting("quiet", "Open", "2024-03-05"), posting("shut", "Closed", "2024-03-01"),
+              posting("odd", "Open", "2024-02-30"), posting(None, "Open", "2024-03-01"), posting("late", "Open", "2024-03-20")]
+    land("postings", POSTINGS_SCHEMA, silent, "p1")
+    first = [event(1, "a", day(1), "Open", "2024-03-04"), event(2, "b", day(7), "Re-open", "2024-03-04"), event(3, "c", day(1), "Open", "2024-03-09"),
+             event(4, "d", day(2), "Open", "2024-03-03"), event(5, "d", day(4), "Closed", None), event(6, "e", day(9, 5), None, None)]
+    land("updates", UPDATES_SCHEMA, first, "u1")
+    a, b, quiet = ("a", "2024-03-04", day(5)), ("b", "2024-03-04", day(7)), ("quiet", "2024-03-05", day(6))
+    assert run() == ([a, b, quiet], [("a", "raised"), ("b", "raised"), ("quiet", "raised")])
+    assert run() == ([a, b, quiet], [])
+
+    # An event that comes late shows that a was closed in time; time has passed for c.
+    later = [event(7, "a", day(3), "Closed", None), event(2, "b", day(7), "Re-open", "2024-03-04"), event(8, "f", day(11), "Closed", None)]
+    land("updates", UPDATES_SCHEMA, later, "u2")
+    c = ("c", "2024-03-09", day(10))
+    assert run() == ([b, c, quiet], [("a", "withdrawn"), ("c", "raised")])
+    assert run() == ([b, c, quiet], [])
