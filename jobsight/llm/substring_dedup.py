@@ -131,64 +131,71 @@ def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(new)
 
 
-def _extremes(keys: list[np.ndarray], ids: np.ndarray) -> list[np.ndarray]:
-    """Distinct keys with the smallest and the largest id of each."""
+def _distinct(keys: list[np.ndarray], ids: np.ndarray) -> list[np.ndarray]:
+    """Distinct keys, the smallest id of each, and whether it has others."""
     order, starts = _groups(*keys)
     if not len(starts):
-        return [*keys, ids, ids]
+        return [*keys, ids, np.zeros(0, np.uint8)]
     own = ids[order]
-    return [*(key[order[starts]] for key in keys), np.minimum.reduceat(own, starts), np.maximum.reduceat(own, starts)]
+    low = np.minimum.reduceat(own, starts)
+    return [*(key[order[starts]] for key in keys), low, (low < np.maximum.reduceat(own, starts)).astype(np.uint8)]
 
 
-#: What is sent of each distinct window: its two hashes and the smallest and largest id.
-_KINDS = {"hashes": np.uint64, "checks": np.uint64, "low": np.int64, "high": np.int64}
-_SENT = "bucket int, chunk int, hashes binary, checks binary, low binary, high binary"
-_ANSWER = "chunk int, hashes binary, checks binary, low binary"
+#: What is sent, packed: the two hashes of distinct windows, the smallest id, and if there are others.
+_KINDS = {"hashes": np.uint64, "checks": np.uint64, "low": np.int64, "several": np.uint8}
+_ANCHORS, _TOLD_ANCHORS = ("bucket", "chunk", "hashes", "several"), ("chunk", "hashes")
+_WINDOWS, _TOLD_WINDOWS = ("bucket", "chunk", *_KINDS), ("chunk", "hashes", "checks", "low")
 
 
-def _packed(rows: list[tuple], names: list[str]) -> pa.Table:
+def _schema(names: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} {'binary' if name in _KINDS else 'int'}" for name in names)
+
+
+def _packed(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
     """A table of numbers followed by packed arrays."""
     columns = list(zip(*rows)) or [()] * len(names)
     kinds = [pa.binary() if name in _KINDS else pa.int32() for name in names]
     return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names)
 
 
-def _sent(chunk: int, columns: list[np.ndarray], buckets: int) -> pa.Table:
-    """One row for each bucket with the chunk's windows there, packed."""
+def _unpacked(table: pa.Table, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), _KINDS[name])
+
+
+def _sent(chunk: int, columns: list[np.ndarray], buckets: int, names: tuple[str, ...]) -> pa.Table:
+    """One row for each bucket with what the chunk has there, packed."""
     bucket = ((columns[0] >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     parts = [(b, order[edges[b] : edges[b + 1]]) for b in np.flatnonzero(edges[1:] > edges[:-1]).tolist()]
-    return _packed([(b, chunk, *(values[part].tobytes() for values in columns)) for b, part in parts], ["bucket", "chunk", *_KINDS])
-
+    return _packed([(b, chunk, *(values[part].tobytes() for values in columns)) for b, part in parts], names)
 
-def _settled(group: pa.Table, every_chunk: bool) -> pa.Table:
-    """Tell chunks which of their windows occur in several documents, and the smallest id.
 
-    With ``every_chunk`` all holders learn of it, otherwise only those that hold a larger id.
-    """
-    unpack = lambda name: [np.frombuffer(x, _KINDS[name]) for x in group.column(name).to_pylist()]
-    parts = unpack("hashes")
-    hashes, checks, low, high = np.concatenate(parts), *(np.concatenate(unpack(name)) for name in ("checks", "low", "high"))
-    order, starts = _groups(hashes, checks)
-    where = np.empty(len(order), np.int64)
-    where[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
-    smallest, largest = np.minimum.reduceat(low[order], starts), np.maximum.reduceat(high[order], starts)
-    repeated = (smallest < largest)[where] if every_chunk else smallest[where] < high
-    edges = np.cumsum([0, *map(len, parts)])
+def _told(group: pa.Table, chosen: np.ndarray, columns: list[np.ndarray], names: tuple[str, ...]) -> pa.Table:
+    """Send the chosen entries of a bucket back to the chunks that they came from."""
+    edges = np.cumsum([0, *(len(x) // 8 for x in group.column("hashes").to_pylist())])
     rows = []
     for chunk, start, end in zip(group.column("chunk").to_pylist(), edges, edges[1:]):
-        hit = start + np.flatnonzero(repeated[start:end])
+        hit = start + np.flatnonzero(chosen[start:end])
         if len(hit):
-            rows.append((chunk, hashes[hit].tobytes(), checks[hit].tobytes(), smallest[where[hit]].tobytes()))
-    return _packed(rows, ["chunk", "hashes", "checks", "low"])
+            rows.append((chunk, *(values[hit].tobytes() for values in columns)))
+    return _packed(rows, names)
+
 
+def _shared_anchors(group: pa.Table) -> pa.Table:
+    """Tell chunks which of their anchors several documents hold, here or in other chunks."""
+    hashes, several = _unpacked(group, "hashes"), _unpacked(group, "several")
+    _, where, chunks = np.unique(hashes, return_inverse=True, return_counts=True)
+    return _told(group, (chunks[where] > 1) | (several > 0), [hashes], _TOLD_ANCHORS)
 
-def _answers(table: pa.Table) -> list[np.ndarray]:
-    """The hashes told to a chunk, sorted, with their second hashes and smallest ids."""
-    told = [np.frombuffer(b"".join(table.column(name).to_pylist()), _KINDS[name]) for name in ("hashes", "checks", "low")]
-    order = np.argsort(told[0])
-    return [values[order] for values in told]
+
+def _earlier_windows(group: pa.Table) -> pa.Table:
+    """Tell chunks which of their windows a document with a smaller id has, and the smallest id."""
+    hashes, checks, low, several = (_unpacked(group, name) for name in _KINDS)
+    order, starts = _groups(hashes, checks)
+    smallest = np.empty(len(order), np.int64)
+    smallest[order] = np.repeat(np.minimum.reduceat(low[order], starts), np.diff(np.append(starts, len(order))))
+    return _told(group, (smallest < low) | (several > 0), [hashes, checks, smallest], _TOLD_WINDOWS)
 
 
 def _found(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,7 +208,7 @@ def _found(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _smallest_ids(windows: WordWindows, words: int, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Word indexes at which a repeated window starts, and the smallest id that has it."""
-    hashes, checks, low = answers
+    hashes, checks, low = answers  # sorted by the first
     at = np.flatnonzero(windows.left >= words)
     found, where = _found(windows.hashes(at, words), hashes)
     at, where = at[found], where[found]
@@ -256,17 +263,14 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
             document = first + windows.text[at]
             keys.append([key[valid[document]] for key in own])
             owners.append(ids[document][valid[document]])
-        return _extremes([np.concatenate(parts) for parts in zip(*keys)], np.concatenate(owners))
+        return _distinct([np.concatenate(parts) for parts in zip(*keys)], np.concatenate(owners))
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        chunk = table.column("chunk")[0].as_py()
-        hashes, low, high = gather(table, lambda windows: windows.anchors(words))
-        # Whether several documents hold an anchor is all that counts, so the ids shrink to one bit.
-        bit = 2 * chunk + (low < high)
-        return _sent(chunk, [hashes, np.zeros_like(hashes), np.full(len(hashes), 2 * chunk), bit], buckets)
+        hashes, _, several = gather(table, lambda windows: windows.anchors(words))
+        return _sent(table.column("chunk")[0].as_py(), [hashes, several], buckets, _ANCHORS)
 
-    def send_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
-        repeated = _answers(answers)[0]
+    def send_windows(table: pa.Table, told: pa.Table) -> pa.Table:
+        repeated = np.sort(_unpacked(told, "hashes"))
 
         def pick(windows: WordWindows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             at, hashes = windows.anchors(words)
@@ -274,11 +278,13 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
             return at, windows.hashes(at, words), windows.checks(at, words)
 
         if not len(repeated) or not len(table):
-            return _packed([], ["bucket", "chunk", *_KINDS])
-        return _sent(table.column("chunk")[0].as_py(), gather(table, pick), buckets)
+            return _packed([], _WINDOWS)
+        return _sent(table.column("chunk")[0].as_py(), gather(table, pick), buckets, _WINDOWS)
 
-    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        repeated = _answers(answers)
+    def cut(table: pa.Table, told: pa.Table) -> pa.Table:
+        repeated = [_unpacked(told, name) for name in ("hashes", "checks", "low")]
+        order = np.argsort(repeated[0])
+        repeated = [values[order] for values in repeated]
         ids, valid, texts = known(table)
         counts, removed, kept = [], [], [t if t else None for t in texts]
         for first, run in _runs(texts):
@@ -307,9 +313,10 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
         )
 
     by_chunk = rows.groupBy("chunk")
-    anchors = by_chunk.applyInArrow(send_anchors, _SENT).groupBy("bucket").applyInArrow(lambda g: _settled(g, True), _ANSWER)
-    windows = by_chunk.cogroup(anchors.groupBy("chunk")).applyInArrow(send_windows, _SENT)
-    repeats = windows.groupBy("bucket").applyInArrow(lambda g: _settled(g, False), _ANSWER)
+    anchors = by_chunk.applyInArrow(send_anchors, _schema(_ANCHORS))
+    shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, _schema(_TOLD_ANCHORS))
+    windows = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(send_windows, _schema(_WINDOWS))
+    repeats = windows.groupBy("bucket").applyInArrow(_earlier_windows, _schema(_TOLD_WINDOWS))
     result = T.StructType(
         [rows.schema["row"], T.StructField("cut", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
     )
