@@ -2,6 +2,9 @@
 
 Every stage works on all that the one before kept. Its result is written as Parquet and read
 again, so a lost executor never costs more than the stage at hand.
+
+Null and empty texts are judged like texts without words. Rows that share an id and a text stay or go
+together, and an empty table gives an empty table at every stage.
 """
 
 from __future__ import annotations
@@ -19,22 +22,22 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts: those with a score of 0.5 or more."""
     return quality_classifier.keep_quality(docs, _labels(spark, sf_dir))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier accepts."""
+    """Documents that the toxicity classifier accepts: those with a score under 0.5."""
     return toxicity.drop_toxic(docs, _labels(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group: the one with the smallest id."""
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that earlier ones hold."""
+    """Documents without the passages of 50 words or more that ones with smaller ids hold."""
     return substring_dedup.remove_repeated_passages(docs).select("row.*")
 
 
