@@ -4,6 +4,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from jobsight.operators.updates import apply_latest, latest_events
 from jobsight.sources.tables import read_postings, read_table
 from jobsight.plans import derived
 from jobsight.schema import POSTINGS_SCHEMA, UPDATES_SCHEMA
+from jobsight.streaming import deltas
 from jobsight.streaming import jobs as S
 from jobsight.streaming.log import MergedLog
 
@@ -59,9 +61,10 @@ def test_streams_resume(spark, sf0001, landing):
     S.status_upsert_stream(spark, src_u, root, max_files_per_trigger=1)
     industry_map = read_table(spark, sf0001, "industry_map")
     S.live_sector_report(spark, src_p, src_u, industry_map, root)
+    deltas.live_sector_deltas(spark, src_p, src_u, industry_map, root, max_files_per_trigger=1)
     _land(base, parts, "postings", pf[2:])
     _land(base, parts, "updates", uf[3:])
-    for _ in range(2):  # a second run over the same files changes nothing
+    for again in range(2):  # a second run over the same files changes nothing
         tiers = S.cleaned_tiers_stream(spark, src_p, denied, root)
         norm = S.normalize_stream(spark, src_p, root)
         ingest = S.postings_stream_ingest(spark, src_p, root)
@@ -79,6 +82,9 @@ def test_streams_resume(spark, sf0001, landing):
         current = apply_latest(postings, latest_events(updates))
         live = S.live_sector_report(spark, src_p, src_u, industry_map, root)
         assert _multiset(live) == _multiset(derived.sector_status_report(current, industry_map))
+        kept = deltas.live_sector_deltas(spark, src_p, src_u, industry_map, root)
+        assert _multiset(kept["report"]) == _multiset(live)
+        assert (kept["changed"].count() == 0) == bool(again)
 
 
 def test_log_survives_a_stop_while_compacting(spark, tmp_path):
@@ -152,3 +158,15 @@ def test_overdue_alerts_are_raised_and_withdrawn_once(spark, tmp_path):
     c = ("c", "2024-03-09", day(10))
     assert run() == ([b, c, quiet], [("a", "withdrawn"), ("c", "raised")])
     assert run() == ([b, c, quiet], [])
+
+
+def test_late_events_of_a_posting_change_nothing():
+    columns = ["categories", "status", "at", "update_id"]
+    arrived = lambda *rows: pd.DataFrame(rows, columns=columns)
+    state = deltas.with_arrivals(([], [], [], None, None, None), arrived([[3, 3], "Open", None, None], [[3, 4], None, None, None]))
+    assert deltas.counts_of(state) == {(3, "links"): 1, (4, "links"): 1, (3, "Open"): 1, (4, "Open"): 1}
+    at = lambda d: pd.Timestamp(2024, 1, d)
+    state = deltas.with_arrivals(state, arrived([[], "Closed", at(5), 7], [[], "Open", at(2), 9]))
+    assert deltas.counts_of(state)[3, "Closed"] == 2 and deltas.counts_of(state)[3, "Open"] == 0
+    assert deltas.with_arrivals(state, arrived([[], "Open", at(4), 8])) == state
+    assert deltas.counts_of(deltas.with_arrivals(state, arrived([[], None, at(5), 8]))) == {(3, "links"): 1, (4, "links"): 1}
