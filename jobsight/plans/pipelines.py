@@ -43,16 +43,17 @@ TIERS = ("a", "b", "c")
 def clean_tiers(postings: DataFrame, denied: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
     """Write the tables ``tier_a``, ``tier_b`` and ``tier_c`` and the input checks.
 
-    The postings are cleaned once; each further tier is read from the one before. Returns the
-    tables, the rows of all three tagged with their ``tier``, and the checks report.
+    The postings are cleaned once; the further tiers are read from the first. Returns the tables,
+    the rows of all three tagged with their ``tier``, and the checks report.
     """
     root = _root(postings, root)
-    out = {"tier_a": write_table(cleaning.cleaned_tiers(postings, denied).where("tier = 'a'").drop("tier"), root, "tier_a")}
-    out["tier_b"] = write_table(cleaning.experience_cap(out["tier_a"]), root, "tier_b")
-    out["tier_c"] = write_table(cleaning.salary_floor(out["tier_b"]), root, "tier_c")
+    tier_a = write_table(cleaning.cleaned_tiers(postings, denied).where("tier = 'a'").drop("tier"), root, "tier_a")
+    tier_b = cleaning.experience_cap(tier_a)
+    rest = {"tier_b": tier_b, "tier_c": cleaning.salary_floor(tier_b), "input_checks": checks_report(postings)}
+    out = {"tier_a": tier_a} | write_tables(rest, root)
+    out["checks"] = out.pop("input_checks")
     tagged = [out[f"tier_{t}"].select(F.lit(t).alias("tier"), "*") for t in TIERS]
     out["cleaned_tiers"] = tagged[0].union(tagged[1]).union(tagged[2])
-    out["checks"] = write_table(checks_report(postings), root, "input_checks")
     return out
 
 
