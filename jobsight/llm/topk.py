@@ -1,10 +1,13 @@
 """Exact top-k search by inner product with the MaxScore method.
 
-Vectors become whole numbers and each shard of them an inverted index: a dimension has one
-posting list of the vectors with a positive and one of those with a negative component there.
-A query's terms are the lists that can raise its score. Those that together can't lift a vector
-over the k-th best score so far are not essential: only vectors in the others are candidates,
-and the rest of a candidate's score is looked up only while it can still compete.
+Vectors become whole numbers and each shard of them an inverted index: a dimension is a term, and
+its posting list holds the vectors' components there, cut into blocks of vectors. Each block knows
+the largest and smallest component of every term, and so the most that a term can add.
+
+A block is skipped if all terms of a query together can't lift its vectors over the k-th best score
+so far. Otherwise the terms that add least are not essential there. Essential lists are traversed
+for many queries at once, which is a matrix product; the other terms are looked up only for vectors
+that can still compete. Every block raises the score to beat in the next.
 """
 
 from __future__ import annotations
@@ -21,59 +24,60 @@ from pyspark.sql.window import Window
 SCALE = 1024
 #: Vectors in one inverted index.
 SHARD_ROWS = 1 << 14
-SEEDS = 64
+#: Vectors in one block of the posting lists, and queries that pass through it together.
+BLOCK_ROWS = 2048
+QUERIES_AT_ONCE = 256
+#: What the terms that aren't essential can add together, as a share of the score to beat.
+SPARED = 0.1
 
 
 class PostingIndex:
-    """Posting lists over one shard's whole-number vectors, highest impact first."""
+    """Posting lists over one shard's whole-number vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        self.columns = np.ascontiguousarray(self.vectors.T)
-        ranked = np.argsort(-self.vectors, axis=0, kind="stable").T
-        positive, negative = (self.vectors > 0).sum(0), (self.vectors < 0).sum(0)
-        self.positive = [rows[:n] for rows, n in zip(ranked, positive)]
-        self.negative = [rows[::-1][:n] for rows, n in zip(ranked, negative)]
-        self.high, self.low = self.vectors.max(0), self.vectors.min(0)
-
-    def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors but the query's own; ties to smaller ids."""
-        bounds = np.maximum(np.maximum(query * self.high, query * self.low), 0)
-        terms = np.argsort(-bounds, kind="stable")
-        terms = terms[bounds[terms] > 0]
-        postings = [self.positive[t] if query[t] > 0 else self.negative[t] for t in terms]
-        threshold = self._seed(own, query, postings[:4], k)
-        rest = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0)  # most that terms from i on can add
-        essential = int(np.argmax(rest < threshold)) if (rest < threshold).any() else None
-        if essential is None:  # even a vector in no list can compete
-            candidates, essential = np.arange(len(self.ids)), 0
-            scores = np.zeros(len(candidates), np.int64)
-        else:
-            scores, touched = np.zeros(len(self.ids), np.int64), np.zeros(len(self.ids), bool)
-            for term, posting in zip(terms[:essential], postings):
-                scores[posting] += query[term] * self.columns[term][posting]
-                touched[posting] = True
-            candidates = np.flatnonzero(touched & (scores + rest[essential] >= threshold))
-            scores = scores[candidates]
-        for i in range(essential, len(terms), 8):
-            some = terms[i : i + 8]
-            for term in some:
-                scores = scores + np.maximum(query[term] * self.columns[term][candidates], 0)
-            keep = scores + rest[min(i + 8, len(terms))] >= threshold
-            candidates, scores = candidates[keep], scores[keep]
-        candidates = candidates[self.ids[candidates] != own]
-        scores = self.vectors[candidates] @ query
-        best = np.lexsort((self.ids[candidates], -scores))[:k]
-        return self.ids[candidates[best]], scores[best]
-
-    def _seed(self, own: int, query: np.ndarray, postings: list[np.ndarray], k: int) -> int:
-        """A score that at least ``k`` vectors reach: the k-th best among the strongest postings."""
-        rows = np.unique(np.concatenate([p[:SEEDS] for p in postings] or [np.zeros(0, np.int64)]))
-        rows = rows[self.ids[rows] != own]
-        if len(rows) < k:
-            return np.iinfo(np.int64).min
-        return int(np.partition(self.vectors[rows] @ query, len(rows) - k)[len(rows) - k])
+        self.ids, self.vectors = ids, vectors
+        self.lists = vectors.astype(np.float64)
+        self.starts = np.arange(0, len(ids), BLOCK_ROWS)
+        self.high, self.low = np.maximum.reduceat(self.lists, self.starts), np.minimum.reduceat(self.lists, self.starts)
+        self.largest = np.abs(self.lists).max(0)
+
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of the ``k`` best vectors but those of its own id.
+
+        Ties go to smaller ids. Products in floating point only rule vectors out, with room for
+        their rounding; scores are whole-number products.
+        """
+        asked = queries.astype(np.float64)
+        rounding = asked.shape[1] * np.finfo(float).eps * (np.abs(asked) @ self.largest)
+        best = [(own[:0], own[:0])] * len(own)
+        beaten = np.full(len(own), -np.inf)  # the k-th best score so far
+        for start, high, low in zip(self.starts, self.high, self.low):
+            bounds = np.maximum(np.maximum(asked * high, asked * low), 0)
+            order = np.argsort(bounds, axis=1)
+            lift = np.cumsum(np.take_along_axis(bounds, order, 1), axis=1)
+            alive = np.flatnonzero(lift[:, -1] >= beaten - rounding)
+            essential = np.empty(bounds.shape, bool)
+            np.put_along_axis(essential, order, lift >= SPARED * beaten[:, None], 1)
+            rest = np.where(essential, 0, bounds).sum(1)
+            rows = slice(start, start + BLOCK_ROWS)
+            most = self.lists[rows] @ np.where(essential, asked, 0)[alive].T + (rest + rounding)[alive]
+            most[self.ids[rows, None] == own[alive]] = -np.inf
+            least = beaten[alive]
+            if len(most) > k and start == 0:  # all terms are essential in the first block
+                least = np.partition(most, -k, axis=0)[-k] - 2 * rounding[alive]
+            vector, asker = np.nonzero(most >= np.maximum(least, np.finfo(float).min))
+            order = np.argsort(asker, kind="stable")
+            edges = np.searchsorted(asker[order], np.arange(len(alive) + 1))
+            for query, low_edge, high_edge in zip(alive, edges, edges[1:]):
+                if low_edge < high_edge:
+                    found = start + vector[order[low_edge:high_edge]]
+                    ids = np.concatenate((best[query][0], self.ids[found]))
+                    scores = np.concatenate((best[query][1], self.vectors[found] @ queries[query]))
+                    top = np.lexsort((ids, -scores))[:k]
+                    best[query] = ids[top], scores[top]
+                    if len(top) == k:
+                        beaten[query] = scores[top[-1]]
+        return best
 
 
 def _whole(column: pa.Array) -> np.ndarray:
@@ -111,7 +115,7 @@ def top_k(
     asked = rows.where("asks").select(
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("asks"), "id", "vector"
     )
-    dealt = held.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks", "id")
+    dealt = held.union(asked).repartitionById(shards, "shard").sortWithinPartitions("shard", "asks", "id")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts, index = None, [], None
@@ -135,7 +139,8 @@ def top_k(
                     index, parts = PostingIndex(np.concatenate([i for i, _ in parts]), np.concatenate(filled)), []
                 width = index.vectors.shape[1]
                 values = np.pad(values, ((0, 0), (0, max(0, width - values.shape[1]))))[:, :width]
-                found = [index.search(own, query, k) for own, query in zip(ids, values)]
+                parts_of = range(0, len(ids), QUERIES_AT_ONCE)
+                found = [own for i in parts_of for own in index.search(ids[i : i + QUERIES_AT_ONCE], values[i : i + QUERIES_AT_ONCE], k)]
                 yield pa.record_batch(
                     [
                         pa.array(np.repeat(ids, [len(i) for i, _ in found])),

@@ -15,7 +15,8 @@ def best(ids, vectors, query, k):
 
 
 @pytest.mark.parametrize("kind", ["mixed", "positive", "negative", "sparse", "equal"])
-def test_search_finds_the_best(kind):
+def test_search_finds_the_best(kind, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 100)
     rng = np.random.default_rng(len(kind))
     vectors = rng.integers(-40, 40, (700, 16))
     if kind == "positive":
@@ -28,10 +29,17 @@ def test_search_finds_the_best(kind):
     elif kind == "equal":
         vectors[100:] = vectors[100]
     ids = rng.permutation(700)
-    index = topk.PostingIndex(ids, vectors)
-    for query in range(0, 700, 35):
-        found, scores = index.search(ids[query], vectors[query], 10)
-        assert list(zip(found.tolist(), scores.tolist())) == best(ids, vectors, query, 10)
+    queries = np.arange(0, 700, 35)
+    found = topk.PostingIndex(ids, vectors).search(ids[queries], vectors[queries], 10)
+    for query, (near, scores) in zip(queries, found):
+        assert list(zip(near.tolist(), scores.tolist())) == best(ids, vectors, query, 10)
+
+
+def test_repeated_ids_never_match_each_other():
+    ids = np.array([1, 1, 1, 2, 3])
+    vectors = np.array([[9, 9], [9, 9], [9, 8], [1, 1], [2, 0]])
+    ((near, scores),) = topk.PostingIndex(ids, vectors).search(ids[:1], vectors[:1], 2)
+    assert (near.tolist(), scores.tolist()) == ([2, 3], [18, 18])
 
 
 def test_shards_and_odd_rows(spark, monkeypatch):
