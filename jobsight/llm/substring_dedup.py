@@ -246,13 +246,12 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50, id_col: str = "do
     chunks = -(-(docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // CHUNK_BYTES) or 1
     buckets = -(-chunks // 4)
     chunk = F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int")  # rows without an id spread too
-    rows = docs.select(
-        chunk.alias("chunk"), F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.struct("*").alias("row")
-    )
+    rows = docs.select(chunk.alias("chunk"), F.col(id_col).cast("bigint").alias("id"), F.struct("*").alias("row"))
 
     def known(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         ids = table.column("id")
-        return ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(), utf8(table.column("text"))
+        texts = pa.chunked_array([part.field(text_col) for part in table.column("row").chunks], pa.string())
+        return ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(), utf8(texts)
 
     def gather(table: pa.Table, pick) -> list[np.ndarray]:
         ids, valid, texts = known(table)
