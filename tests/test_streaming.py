@@ -5,6 +5,7 @@ import tempfile
 from datetime import datetime
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +171,16 @@ def test_late_events_of_a_posting_change_nothing():
     assert deltas.counts_of(state)[3, "Closed"] == 2 and deltas.counts_of(state)[3, "Open"] == 0
     assert deltas.with_arrivals(state, arrived([[], "Open", at(4), 8])) == state
     assert deltas.counts_of(deltas.with_arrivals(state, arrived([[], None, at(5), 8]))) == {(3, "links"): 1, (4, "links"): 1}
+
+
+def test_new_arrivals_change_the_counts_of_known_postings():
+    names = ["key", *deltas.STATE]
+    types = [pa.string(), pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.string()]
+    rows = [("known", [3], ["Open"], [1], None, None, None), ("known", [], None, None, 5, 7, "Closed")]
+    rows += [(f"new-{i:05d}", [3, 4], None, None, None, None, "Open") for i in range(12_000)]
+    batches = pa.Table.from_arrays([pa.array(values, of) for values, of in zip(zip(*rows), types)], names).to_batches(max_chunksize=1)
+    made = [row for part in deltas.changes(iter(batches)) for row in part.to_pylist()]
+    states = {row["state"]["key"]: row["state"] for row in made if row["state"]}
+    assert len(states) == 12_001 and (states["known"]["at"], states["known"]["status"]) == (5, "Closed")
+    changed = {(c["category_id"], c["counted"]): c["n"] for c in (row["change"] for row in made) if c}
+    assert changed == {(3, "links"): 12_000, (4, "links"): 12_000, (3, "Open"): 11_999, (4, "Open"): 12_000, (3, "Closed"): 1}
