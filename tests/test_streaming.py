@@ -17,6 +17,7 @@ from jobsight.schema import POSTINGS_SCHEMA, UPDATES_SCHEMA
 from jobsight.streaming import deltas
 from jobsight.streaming import jobs as S
 from jobsight.streaming.log import MergedLog
+from jobsight.streaming.sources import CONCURRENT_WRITERS_KEY, drain, table_glob
 
 
 def _multiset(df):
@@ -184,3 +185,12 @@ def test_new_arrivals_change_the_counts_of_known_postings():
     assert len(states) == 12_001 and (states["known"]["at"], states["known"]["status"]) == (5, "Closed")
     changed = {(c["category_id"], c["counted"]): c["n"] for c in (row["change"] for row in made) if c}
     assert changed == {(3, "links"): 12_000, (4, "links"): 12_000, (3, "Open"): 11_999, (4, "Open"): 12_000, (3, "Closed"): 1}
+
+
+def test_tiers_are_written_without_sorting(spark, sf0001, tmp_path, monkeypatch):
+    writers = []
+    monkeypatch.setattr(S, "drain", lambda query: writers.append(spark.conf.get(CONCURRENT_WRITERS_KEY, "0")) or drain(query))
+    before = spark.conf.get(CONCURRENT_WRITERS_KEY, None)
+    S.cleaned_tiers_stream(spark, table_glob(sf0001, "postings"), read_table(spark, sf0001, "denied_postings"), str(tmp_path))
+    assert int(writers[0]) > 3  # Spark sorts from this number of open files on; there are three tiers
+    assert spark.conf.get(CONCURRENT_WRITERS_KEY, None) == before
