@@ -19,6 +19,14 @@ TEST_SHARE = (0.18, 0.22)
 # deviation over (postings + prior), so values with few postings count little.
 PRIORS = {"level": 0, "years": 10, "industry": 50, "job": 50, "company": 50}
 
+# Features with few values, whose effects are sent to the rows: dealt out by such a value, a large
+# share of all rows would meet in one task.
+FEW_VALUES = ("level", "years", "industry")
+
+
+def _effects_of(name: str, effects: DataFrame) -> DataFrame:
+    return F.broadcast(effects) if name in FEW_VALUES else effects
+
 
 def with_parts(staged: DataFrame) -> DataFrame:
     """Add ``part``: 'train' or 'test' for rows of the iqr stage, 'apply' for all others.
@@ -62,7 +70,7 @@ def fit(train: DataFrame) -> DataFrame:
     for name, prior in PRIORS.items():
         effect = F.sum("rest") / (F.count(F.lit(1)) + prior)
         effects = stored(rest.groupBy(f"_{name}").agg(effect.alias("effect")))
-        rest = rest.join(effects, f"_{name}").withColumn("rest", F.col("rest") - F.col("effect")).drop("effect")
+        rest = rest.join(_effects_of(name, effects), f"_{name}").withColumn("rest", F.col("rest") - F.col("effect")).drop("effect")
         model.append(effects.select(F.lit(name).alias("feature"), F.col(f"_{name}").alias("value"), "effect"))
     return reduce(DataFrame.union, model)
 
@@ -77,7 +85,7 @@ def estimate(rows: DataFrame, model: DataFrame) -> DataFrame:
     out = _with_features(rows)
     for name in PRIORS:
         effects = model.where(F.col("feature") == name).select(F.col("value").alias(f"_{name}"), F.col("effect").alias(f"_{name}_effect"))
-        out = out.join(effects, f"_{name}", "left")
+        out = out.join(_effects_of(name, effects), f"_{name}", "left")
     known = {name: F.coalesce(f"_{name}_effect", F.lit(0.0)) for name in PRIORS}
     total = reduce(lambda a, b: a + b, known.values(), F.lit(mean))
     salary = F.greatest(total, F.lit(float(REALISTIC_MIN)))

@@ -1,6 +1,7 @@
 """Physical plans: no Python evaluation, pushed-down scans, broadcast lookups."""
 
 from jobsight.jobs import cleaning, dashboard, salary
+from jobsight.operators import enrich, estimates
 
 
 def _plan(df) -> str:
@@ -56,3 +57,17 @@ def test_salary_reports_without_industries_leave_categories_alone(spark, sf0001)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     for report in reports:
         assert "categories" not in _plan(report)
+
+
+def test_rows_are_not_dealt_out_by_a_few_values(spark):
+    """However large the tables seem, the effects of levels, years and industries go to the rows."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([], "experience_level string, minimumYearsExperience int, industry_category string, title string, postedCompany_name string")
+        model = spark.createDataFrame([("mean", "", 5000.0)], "feature string, value string, effect double")
+        assert _plan(estimates.estimate(rows, model)).count("BroadcastHashJoin") == 3
+        links = spark.createDataFrame([], "job_id string, category_id int, category_pos int")
+        mapping = spark.createDataFrame([], "category_id int, category_name string, industry string")
+        assert "BroadcastHashJoin" in _plan(enrich.link_industry(links, mapping))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
