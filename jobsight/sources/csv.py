@@ -18,6 +18,9 @@ BOM = "\ufeff"
 # so that empty text and null (an unquoted empty cell) stay distinct.
 EMPTY_MARK = "\u0001"
 
+# A file with line breaks in its cells is read by one task, so files are kept to this many rows.
+FILE_ROWS = 100_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -43,14 +46,17 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write a header CSV folder. Empty text and null stay distinct (``""`` against nothing).
 
+    No file has more than ``FILE_ROWS`` rows. ``compression`` may be 'gzip', which ``read_csv`` and most
+    other readers undo by themselves.
+
     With ``bom`` the first header name carries a byte-order mark, the way
     ``utf-8-sig`` writers mark the file.
     """
     out = df.withColumnRenamed(df.columns[0], BOM + df.columns[0]) if bom else df
-    out.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode(mode).options(**_WRITE_OPTIONS, maxRecordsPerFile=FILE_ROWS, compression=compression).csv(path)
 
 
 def read_csv(

@@ -2,6 +2,7 @@
 
 import tempfile
 
+from jobsight.sources import csv
 from jobsight.sources.csv import read_csv, write_csv
 from jobsight.sources.tables import write_table
 from pyspark.sql import types as T
@@ -70,3 +71,11 @@ def test_adhoc_sql_over_written_tables(spark, sf0001):
     assert n == out["JobCategories"].count()
     assert spark.sql("SELECT * FROM dashboard_categories").columns == ["Cat_ID", "Cat_Name", "Sector"]
     assert spark.sql("SELECT count(*) FROM dashboard_Jobs").collect()[0][0] == i.postings.count()
+
+
+def test_csv_files_stay_small(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv, "FILE_ROWS", 2)
+    write_csv(spark.createDataFrame(ROWS + ROWS[:1], SCHEMA).coalesce(1), f"{tmp_path}/out", bom=True, compression="gzip")
+    back = read_csv(spark, f"{tmp_path}/out", SCHEMA)
+    assert len(back.inputFiles()) == 3 and all(name.endswith(".csv.gz") for name in back.inputFiles())
+    assert sorted(r["metadata_jobPostId"] for r in back.collect()) == ["J1", "J1", "J2", "J3", "J4"]
