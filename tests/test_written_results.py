@@ -144,6 +144,7 @@ def test_csv_export_to_salary_report(spark, postings, denied, industries, tmp_pa
     assert overview == {"a": {"original": 10, "realistic": 10, "iqr": 9}, "c": {"original": 9, "realistic": 9, "iqr": 9}}
     assert {r.industry_category for r in got["a"]["model_export"].collect()} == {"Law"}
     exported = read_csv(spark, current_version(spark, f"{tmp_path}/a/exports/tier_a"))
+    assert all(name.endswith(".csv.gz") for name in exported.inputFiles() + got["a"]["model_export"].inputFiles())
     assert exported.where("metadata_jobPostId = 'JOB-20'").first().title == "NAClerk"
     assert read_written(spark, f"{tmp_path}/c", "jobs").count() == 9
 
