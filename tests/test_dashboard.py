@@ -3,6 +3,8 @@
 The postings below are made up for the tests.
 """
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from jobsight.operators import dashboard as D
@@ -71,6 +73,29 @@ def test_duplicate_rows_treat_nan_and_null_as_equal(spark):
     assert (got["n_rows"], got["n_duplicates"]) == (4, 2)
 
 
+def test_duplicate_rows_compare_short_keys_of_whole_rows(spark):
+    from jobsight.operators.quality import duplicate_rows, row_key
+
+    day = datetime(2024, 1, 1)
+    rows = [
+        ("a", "bc", 0.0, 1, day, ["x, y"]),
+        ("a", "bc", -0.0, 1, day, ["x, y"]),  # the only copy
+        ("a", "bc", 0.0, 1, day, ["x", "y"]),
+        ("a", "bc", 0.0, 1, datetime(2024, 1, 2), ["x, y"]),
+        ("a", "b", 0.0, 1, day, ["x, y"]),
+        ("ab", "c", 0.0, 1, day, ["x, y"]),
+        ("abc", "", 0.0, 1, day, ["x, y"]),
+        ("abc", None, 0.0, 1, day, ["x, y"]),
+        (None, "abc", 0.0, 1, day, ["x, y"]),
+        ("a1:b", "c" * 100_000, 0.0, 1, day, ["x, y"]),
+        ("a", "1:b" + "c" * 100_000, 0.0, 1, day, ["x, y"]),
+    ]
+    df = spark.createDataFrame(rows, "title string, company string, pay double, years int, at timestamp, tags array<string>")
+    df = df.selectExpr("'[]' AS categories", "*")
+    assert duplicate_rows(df).first().asDict() == {"n_rows": 11, "n_duplicates": 1}
+    assert {len(r.key.digest) for r in df.select(row_key(df).alias("key")).collect()} == {32}
+
+
 def test_schema_narrowing_plan(spark):
     from jobsight.operators.quality import schema_narrowing
 
